@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each entry reads the raw tables registered as views under their own names
+(``raw_customers`` ... ``raw_events``) and returns what the query of the same
+name returns.  Tests compare the Spark query with it.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
