@@ -134,7 +134,28 @@ def subscription_mrr(next_month: Column) -> Column:
     )
 
 
-def version_months(history: DataFrame) -> DataFrame:
+# Monthly revenue of a version is unit x seats x (100 - pct) / 100 / (12 or 1).
+# Scaled by MRR_DENOMINATOR it is the integer unit x seats x round(100 x (100 - pct))
+# x (1 or 12) for percents with up to two decimals, so month totals can be
+# summed exactly and rounded exactly at halves.
+MRR_DENOMINATOR = 120000
+
+
+def subscription_mrr_scaled(next_month: Column) -> Column:
+    """Version MRR times ``MRR_DENOMINATOR`` as an exact DECIMAL(38, 0)."""
+    discount_live = (F.col("discount_started_at") < next_month) & (
+        F.col("discount_ended_at").isNull() | (F.col("discount_ended_at") >= next_month)
+    )
+    pct = F.when(discount_live, F.coalesce(F.col("discount_percent_off"), F.lit(0.0))).otherwise(F.lit(0.0))
+    kept = F.round((F.lit(100.0) - pct) * F.lit(100.0)).cast("decimal(38,0)")
+    per_month = F.when(F.col("billing_interval") == "year", F.lit(1)).otherwise(F.lit(12)).cast("decimal(38,0)")
+    gross = F.col("unit_amount_cents").cast("decimal(38,0)") * F.col("quantity").cast("decimal(38,0)")
+    return F.when(F.col("status").isin(*PAYING_STATUSES), gross * kept * per_month).otherwise(
+        F.lit(0).cast("decimal(38,0)")
+    )
+
+
+def version_months(history: DataFrame, scaled: bool = False) -> DataFrame:
     """One row per (version, month) for every month end the version governs."""
     end = F.broadcast(report_end(history))
     exploded = history.crossJoin(end).select(
@@ -153,6 +174,7 @@ def version_months(history: DataFrame) -> DataFrame:
             "is_canceled_this_month"
         ),
         subscription_mrr(next_month).alias("subscription_mrr_cents"),
+        *([subscription_mrr_scaled(next_month).alias("_mrr_scaled")] if scaled else []),
     )
 
 
@@ -184,7 +206,7 @@ def roll_up_months(vm: DataFrame) -> DataFrame:
     """Aggregate version-months to one row per (customer, month) with state present."""
     paying = F.col("subscription_mrr_cents") > 0
     return vm.groupBy("customer_id", "month").agg(
-        F.sum("subscription_mrr_cents").alias("_mrr"),
+        F.sum("_mrr_scaled").alias("_mrr_scaled"),
         F.max_by(
             F.when(paying, F.struct("plan_tier", "billing_interval")),
             F.when(paying, F.struct("subscription_mrr_cents", "subscription_id")),
@@ -200,7 +222,7 @@ def customer_months(history: DataFrame, spine: DataFrame) -> DataFrame:
     Version-months are aggregated first (map-side partial aggregation absorbs
     customers with very many subscriptions), then matched 1:1 to the spine.
     """
-    rolled = roll_up_months(version_months(history))
+    rolled = roll_up_months(version_months(history, scaled=True))
     joined = spine.join(
         rolled.withColumnRenamed("customer_id", "_cid").withColumnRenamed("month", "_month"),
         spine["customer_id"].eqNullSafe(F.col("_cid")) & (spine["month"] == F.col("_month")),
@@ -209,7 +231,7 @@ def customer_months(history: DataFrame, spine: DataFrame) -> DataFrame:
     return joined.select(
         "customer_id",
         "month",
-        F.round(F.coalesce(F.col("_mrr"), F.lit(0.0))).cast("bigint").alias("mrr_cents"),
+        F.round(F.coalesce(F.col("_mrr_scaled"), F.lit(0)) / F.lit(MRR_DENOMINATOR), 0).cast("bigint").alias("mrr_cents"),
         F.col("_top.plan_tier").alias("plan_tier"),
         F.col("_top.billing_interval").alias("billing_interval"),
         "has_past_due_subscription",

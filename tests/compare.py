@@ -1,0 +1,76 @@
+"""Comparing a Spark result with a DuckDB reference result by key."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import math
+
+import duckdb
+import pandas as pd
+
+from ledgerline.sources.raw import RAW_OBJECTS
+
+
+def duck_with_raw(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for obj in RAW_OBJECTS:
+        con.execute(f"create view raw_{obj} as select * from read_parquet('{folder}/raw_{obj}.parquet')")
+    return con
+
+
+def _norm(v, col: str):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if col == "subscription_snapshot" and isinstance(v, str):
+        return json.loads(v)
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def _rows(records, cols):
+    return [tuple(_norm(r[c], c) for c in cols) for r in records]
+
+
+def assert_same(spark_df, duck_rows: list[dict], keys: list[str], tol: float = 1e-6) -> None:
+    """Assert equal key sets and equal values per key (floats within ``tol``)."""
+    cols = spark_df.columns
+    got = _rows([r.asDict() for r in spark_df.collect()], cols)
+    want = _rows(duck_rows, cols)
+    kidx = [cols.index(k) for k in keys]
+
+    def key(t):
+        return tuple(t[i] for i in kidx)
+
+    g = {}
+    for t in got:
+        g.setdefault(key(t), []).append(t)
+    w = {}
+    for t in want:
+        w.setdefault(key(t), []).append(t)
+    dup = [k for k, v in g.items() if len(v) > 1]
+    assert not dup, f"duplicate keys in result: {dup[:5]}"
+    missing = [k for k in w if k not in g]
+    extra = [k for k in g if k not in w]
+    assert not missing and not extra, f"keys missing {len(missing)} {missing[:3]} extra {len(extra)} {extra[:3]}"
+    bad = []
+    for k, (trow,) in g.items():
+        wrow = w[k][0]
+        for c, a, b in zip(cols, trow, wrow):
+            if isinstance(a, float) or isinstance(b, float):
+                if a is None or b is None:
+                    ok = a is None and b is None
+                else:
+                    ok = abs(a - b) <= tol * max(1.0, abs(b))
+            else:
+                ok = a == b
+            if not ok:
+                bad.append((k, c, a, b))
+    assert not bad, f"{len(bad)} differing values, first: {bad[:5]}"

@@ -1,0 +1,56 @@
+"""Each warehouse layer equals its independent DuckDB reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerline import Warehouse
+from ledgerline.plans.reference_sql import sql_for
+from tests.compare import assert_same, duck_with_raw
+from tests.conftest import data_dir
+
+LAYER_KEYS = {
+    "stg_customers": ["customer_id"],
+    "stg_products": ["product_id"],
+    "stg_prices": ["price_id"],
+    "stg_subscriptions": ["subscription_id"],
+    "stg_events": ["event_id"],
+    "stg_invoices": ["invoice_id"],
+    "stg_charges": ["charge_id"],
+    "stg_refunds": ["refund_id"],
+    "subscriptions_without_events": ["subscription_id"],
+    "dim_plan": ["price_id"],
+    "subscription_versions": ["subscription_id", "valid_from", "event_id", "event_type"],
+    "subscription_history": ["subscription_id", "valid_from", "event_id", "event_type"],
+    "customer_month_spine": ["customer_id", "month"],
+    "state_at_month_end": ["customer_id", "month", "subscription_id"],
+    "customer_months": ["customer_id", "month"],
+    "customer_mrr_monthly": ["customer_id", "month"],
+    "mrr_bridge": ["month"],
+    "plan_summary": ["month", "plan_tier", "billing_interval"],
+    "churn_analysis": ["month", "churn_type", "plan_tier", "billing_interval"],
+    "cohort_retention": ["cohort_month", "months_since_start"],
+    "dim_customer": ["customer_id"],
+    "fct_invoices": ["invoice_id"],
+    "fct_payments": ["charge_id"],
+    "customer_health": ["customer_id"],
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return data_dir(request.param)
+
+
+@pytest.fixture(scope="module")
+def built(spark, folder):
+    return Warehouse.from_parquet(spark, folder), duck_with_raw(folder)
+
+
+@pytest.mark.parametrize("layer", list(LAYER_KEYS))
+def test_layer_matches_sql(built, layer):
+    wh, con = built
+    cur = con.execute(sql_for(layer))
+    names = [d[0] for d in cur.description]
+    rows = [dict(zip(names, r)) for r in cur.fetchall()]
+    assert_same(getattr(wh, layer), rows, LAYER_KEYS[layer])
