@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import integrity, quality, staging
+from ledgerline.plans import integrity, quality, staging, validation
 from ledgerline.plans.warehouse import Warehouse
 
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
@@ -297,3 +297,7 @@ def invoice_expected(spark: SparkSession, path: str) -> DataFrame:
 
 def billing_periods(spark: SparkSession, path: str) -> DataFrame:
     return integrity.billing_periods(warehouse(spark, path).stg_subscriptions)
+
+
+def validate_raw(spark: SparkSession, path: str) -> DataFrame:
+    return validation.validate_raw(warehouse(spark, path).raw)

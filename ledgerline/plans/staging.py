@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.json import jarray_len, jbool, jdouble, jint, jlong, jstr, jts
 from ledgerline.operators.dedupe import keep_newest
-from ledgerline.sources.raw import parsed_lines
+from ledgerline.sources.raw import with_payload
 
 SUBSCRIPTION_COLUMNS = (
     "subscription_id",
@@ -46,9 +46,9 @@ def newest_records(raw: DataFrame, fields: Callable[[Column], list[Column]]) ->
     Keeps ``id``, ``source_file``, ``line_no`` and ``loaded_at`` of the
     winning line.  Ties inside one file go to the later line.
     """
-    lines = parsed_lines(raw).filter(F.col("id").isNotNull())
+    lines = with_payload(raw)
     typed = lines.select("id", "source_file", "line_no", "loaded_at", *fields(F.col("v")))
-    return keep_newest(typed, ["id"], ["source_file", "line_no"])
+    return keep_newest(typed, ["id"], ["source_file", "line_no"], drop_null_keys=True)
 
 
 def subscription_fields(v: Column, base: str = "$") -> list[Column]:
@@ -253,12 +253,13 @@ def latest_raw_objects(raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Newest copy of every object of every raw table, with its number of copies."""
     parts = []
     for obj, raw in raw_tables.items():
-        lines = parsed_lines(raw).filter(F.col("id").isNotNull())
+        lines = with_payload(raw, "payload")
         newest = keep_newest(
             lines.select("id", "payload", "source_file", "line_no", "loaded_at"),
             ["id"],
             ["source_file", "line_no"],
             copies_col="copies",
+            drop_null_keys=True,
         )
         parts.append(
             newest.select(F.lit(obj).alias("object"), "id", "payload", "source_file", "loaded_at", "copies")

@@ -47,7 +47,34 @@ def raw_table_name(obj: str) -> str:
 
 def read_raw_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The eight raw tables stored as ``<path>/raw_<object>.parquet``."""
-    return {obj: spark.read.parquet(f"{path.rstrip('/')}/{raw_table_name(obj)}.parquet") for obj in RAW_OBJECTS}
+    return {
+        obj: spread(spark.read.parquet(f"{path.rstrip('/')}/{raw_table_name(obj)}.parquet")) for obj in RAW_OBJECTS
+    }
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer splits than the cluster has cores.
+
+    Parsing JSON is the costly step of every staging job; a small table
+    stored as one file would otherwise be parsed by a single task.  Large
+    tables already arrive as many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def with_payload(raw: DataFrame, *keep: str) -> DataFrame:
+    """Raw rows with the parsed VARIANT ``v`` and the payload ``id``.
+
+    ``id`` is NULL for blank lines, lines that are not valid JSON, JSON that
+    is not an object and objects without an id; every such line is skipped
+    by the newest-copy step.  Each line is parsed exactly once.
+    """
+    cols = [c for c in ("source_file", "line_no", "loaded_at") + keep]
+    parsed = raw.select(*cols, parse_payload("payload").alias("v"))
+    return parsed.withColumn("id", jstr(F.col("v"), "$.id"))
 
 
 def parsed_lines(raw: DataFrame) -> DataFrame:
