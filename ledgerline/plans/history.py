@@ -105,10 +105,14 @@ def report_end(history: DataFrame) -> DataFrame:
     return history.agg(F.trunc(F.max("valid_from").cast("date"), "MM").alias("report_end"))
 
 
-def customer_month_spine(history: DataFrame) -> DataFrame:
-    """Every month from each customer's first version month through the report end."""
+def customer_month_spine(history: DataFrame, end: DataFrame | None = None) -> DataFrame:
+    """Every month from each customer's first version month through the report end.
+
+    ``end`` (one row, ``report_end``) defaults to the report end of ``history``;
+    pass it when ``history`` holds only some customers.
+    """
     firsts = history.groupBy("customer_id").agg(F.trunc(F.min("valid_from").cast("date"), "MM").alias("_first"))
-    spine = firsts.crossJoin(F.broadcast(report_end(history)))
+    spine = firsts.crossJoin(F.broadcast(report_end(history) if end is None else end))
     months = F.when(
         F.col("_first").isNotNull() & (F.col("_first") <= F.col("report_end")),
         F.sequence(F.col("_first"), F.col("report_end"), F.expr("INTERVAL 1 MONTH")),
@@ -155,9 +159,9 @@ def subscription_mrr_scaled(next_month: Column) -> Column:
     )
 
 
-def version_months(history: DataFrame, scaled: bool = False) -> DataFrame:
+def version_months(history: DataFrame, scaled: bool = False, end: DataFrame | None = None) -> DataFrame:
     """One row per (version, month) for every month end the version governs."""
-    end = F.broadcast(report_end(history))
+    end = F.broadcast(report_end(history) if end is None else end)
     exploded = history.crossJoin(end).select(
         "*", F.explode(months_in_force(F.col("valid_from"), F.col("valid_to"), F.col("report_end"))).alias("month")
     )
@@ -216,13 +220,13 @@ def roll_up_months(vm: DataFrame) -> DataFrame:
     )
 
 
-def customer_months(history: DataFrame, spine: DataFrame) -> DataFrame:
+def customer_months(history: DataFrame, spine: DataFrame, end: DataFrame | None = None) -> DataFrame:
     """One revenue row per customer and spine month.
 
     Version-months are aggregated first (map-side partial aggregation absorbs
     customers with very many subscriptions), then matched 1:1 to the spine.
     """
-    rolled = roll_up_months(version_months(history, scaled=True))
+    rolled = roll_up_months(version_months(history, scaled=True, end=end))
     joined = spine.join(
         rolled.withColumnRenamed("customer_id", "_cid").withColumnRenamed("month", "_month"),
         spine["customer_id"].eqNullSafe(F.col("_cid")) & (spine["month"] == F.col("_month")),

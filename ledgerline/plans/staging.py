@@ -47,7 +47,8 @@ def newest_records(raw: DataFrame, fields: Callable[[Column], list[Column]]) ->
     winning line.  Ties inside one file go to the later line.
     """
     lines = with_payload(raw)
-    typed = lines.select("id", "source_file", "line_no", "loaded_at", *fields(F.col("v")))
+    position = [c for c in ("source_file", "line_no", "loaded_at") if c in lines.columns]
+    typed = lines.select("id", *position, *fields(F.col("v")))
     return keep_newest(typed, ["id"], ["source_file", "line_no"], drop_null_keys=True)
 
 
@@ -156,13 +157,11 @@ def stg_subscriptions(raw: DataFrame) -> DataFrame:
     return newest_records(raw, fields).select(*SUBSCRIPTION_COLUMNS)
 
 
-def subscription_events(raw: DataFrame) -> DataFrame:
-    """Newest copy of each subscription event with the snapshot's twenty fields.
+SUBSCRIPTION_EVENT_PREFIX = "customer.subscription."
 
-    Keeps events whose type starts with ``customer.subscription.``; the type
-    is judged on the winning copy.  Carries the winning line's position
-    (``source_file``, ``line_no``) for feed-order checks.
-    """
+
+def event_records(raw: DataFrame) -> DataFrame:
+    """Newest copy of every event (any type) with the snapshot's twenty fields."""
 
     def fields(v: Column) -> list[Column]:
         return [
@@ -171,8 +170,24 @@ def subscription_events(raw: DataFrame) -> DataFrame:
             jstr(v, "$.data.object").alias("subscription_snapshot"),
         ] + subscription_fields(v, "$.data.object")
 
-    newest = newest_records(raw, fields)
-    return newest.filter(F.col("event_type").startswith("customer.subscription.")).withColumnRenamed("id", "event_id")
+    return newest_records(raw, fields)
+
+
+def only_subscription_events(events: DataFrame) -> DataFrame:
+    """Keep subscription events (type judged on the winning copy); ``id`` becomes ``event_id``."""
+    return events.filter(F.col("event_type").startswith(SUBSCRIPTION_EVENT_PREFIX)).withColumnRenamed(
+        "id", "event_id"
+    )
+
+
+def subscription_events(raw: DataFrame) -> DataFrame:
+    """Newest copy of each subscription event with the snapshot's twenty fields.
+
+    Keeps events whose type starts with ``customer.subscription.``; the type
+    is judged on the winning copy.  Carries the winning line's position
+    (``source_file``, ``line_no``) for feed-order checks.
+    """
+    return only_subscription_events(event_records(raw))
 
 
 def stg_events(raw: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def with_payload(raw: DataFrame, *keep: str) -> DataFrame:
     is not an object and objects without an id; every such line is skipped
     by the newest-copy step.  Each line is parsed exactly once.
     """
-    cols = [c for c in ("source_file", "line_no", "loaded_at") + keep]
+    cols = [c for c in ("source_file", "line_no", "loaded_at") + keep if c in raw.columns]
     parsed = raw.select(*cols, parse_payload("payload").alias("v"))
     return parsed.withColumn("id", jstr(F.col("v"), "$.id"))
 
