@@ -1,8 +1,10 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""Reference SQL (DuckDB dialect) per query, for checking the Spark queries.
 
 Each entry reads the raw tables registered as views under their own names
 (``raw_customers`` ... ``raw_events``) and returns what the query of the same
-name returns.  Tests compare the Spark query with it.
+name returns.  The SQL itself lives in ``ledgerline.plans.reference_sql``.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from ledgerline.plans.reference_sql import oracle_queries
+
+ORACLE_SQL: dict[str, str] = oracle_queries()

@@ -1,0 +1,91 @@
+"""Every query with reference SQL returns what its DuckDB SQL returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerline import jobs
+from ledgerline.oracles import ORACLE_SQL
+from tests.compare import assert_same, duck_with_raw
+from tests.conftest import data_dir
+
+KEYS = {
+    "stg_customers": ["customer_id"],
+    "stg_products": ["product_id"],
+    "stg_prices": ["price_id"],
+    "stg_subscriptions": ["subscription_id"],
+    "stg_events": ["event_id"],
+    "stg_invoices": ["invoice_id"],
+    "stg_charges": ["charge_id"],
+    "stg_refunds": ["refund_id"],
+    "subscriptions_without_events": ["subscription_id"],
+    "dim_plan": ["price_id"],
+    "subscription_versions": ["subscription_id", "valid_from", "event_id", "event_type"],
+    "subscription_history": ["subscription_id", "valid_from", "event_id", "event_type"],
+    "customer_month_spine": ["customer_id", "month"],
+    "state_at_month_end": ["customer_id", "month", "subscription_id"],
+    "customer_months": ["customer_id", "month"],
+    "customer_mrr_monthly": ["customer_id", "month"],
+    "mrr_bridge": ["month"],
+    "plan_summary": ["month", "plan_tier", "billing_interval"],
+    "churn_analysis": ["month", "churn_type", "plan_tier", "billing_interval"],
+    "cohort_retention": ["cohort_month", "months_since_start"],
+    "dim_customer": ["customer_id"],
+    "fct_invoices": ["invoice_id"],
+    "fct_payments": ["charge_id"],
+    "customer_health": ["customer_id"],
+    "metrics_monthly": ["month"],
+    "metrics_last_n": ["month"],
+    "metrics_by_plan": ["month", "plan_tier", "billing_interval"],
+    "metrics_by_movement": ["month", "movement_type", "churn_type"],
+    "report_kpis": ["month"],
+    "report_movements": ["month", "movement"],
+    "report_rates": ["month"],
+    "report_cohort_heatmap": ["cohort", "months_since_start"],
+    "report_retention_curve": ["months_since_start"],
+    "report_plans_by_tier": ["month", "plan_tier"],
+    "report_interval_mix": ["month"],
+    "report_latest_plans": ["plan_tier", "billing_interval"],
+    "report_churn_by_type": ["month", "churn_type"],
+    "report_churn_by_tier": ["plan_tier", "churn_type"],
+    "report_at_risk": ["customer_id"],
+    "report_at_risk_summary": [],
+    "dq_one_current_version": ["subscription_id"],
+    "dq_single_item": ["subscription_version_id"],
+    "dq_no_gaps": ["customer_id", "month"],
+    "dq_positive_movements": ["customer_id", "month"],
+    "dq_bridge_reconciles": ["month"],
+    "dq_cohort_month_zero": ["cohort_month"],
+    "dq_current_version": ["subscription_id"],
+    "dq_orphans": ["subscription_id", "problem"],
+    "dq_created_event": ["subscription_id"],
+    "dq_event_order": ["event_id"],
+    "dq_paid_has_charge": ["invoice_id"],
+    "dq_metric_agreement": ["metric"],
+    "status_counts": ["status"],
+    "invoice_expected": ["invoice_id"],
+    "lifecycle_paths": ["path"],
+}
+
+
+def test_every_reference_query_has_keys():
+    assert sorted(ORACLE_SQL) == sorted(KEYS)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return data_dir(request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    return duck_with_raw(folder)
+
+
+@pytest.mark.parametrize("name", list(KEYS))
+def test_query_matches_reference_sql(spark, folder, duck, name):
+    cur = duck.execute(ORACLE_SQL[name])
+    names = [d[0] for d in cur.description]
+    want = [dict(zip(names, r)) for r in cur.fetchall()]
+    got = getattr(jobs, name)(spark, folder)
+    assert_same(got, want, KEYS[name])
