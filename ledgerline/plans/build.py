@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,21 @@ LAYERS = (
 MARTS = tuple(name for layer, name in LAYERS if layer == "marts")
 
 
+def keep_staging(w: Warehouse) -> list[DataFrame]:
+    """Cache the staging tables for the run so each raw line is parsed once.
+
+    Staging stays temporary: the cache lives only until the build ends, and a
+    lost executor's blocks are recomputed from the raw tables.  Staged events
+    are a projection of the cached subscription events, so they share it.
+    """
+    cached = []
+    for name in ("subscription_events",) + tuple(n for n in STAGING if n != "stg_events"):
+        df = getattr(w, name).persist(StorageLevel.MEMORY_AND_DISK)
+        setattr(w, name, df)
+        cached.append(df)
+    return cached
+
+
 def run_checks(w: Warehouse) -> DataFrame:
     """One row per data-quality check: check, failing_rows (0 passes)."""
     checks = {
@@ -77,6 +93,7 @@ def build_warehouse(w: Warehouse, out_dir: str, checks: bool = True) -> DataFram
     spark = w.spark
     out = out_dir.rstrip("/")
     counts: list[tuple[str, int]] = []
+    cached = keep_staging(w)
     for name in STAGING:
         getattr(w, name).createOrReplaceTempView(name)
         counts.append((name, spark.table(name).count()))
@@ -94,6 +111,8 @@ def build_warehouse(w: Warehouse, out_dir: str, checks: bool = True) -> DataFram
         failed = spark.read.parquet(f"{out}/checks/results").filter(F.col("failing_rows") > 0).collect()
         for row in failed:
             log.warning("data-quality check %s fails on %d rows", row["check"], row["failing_rows"])
+    for df in cached:
+        df.unpersist()
     order = [n for n in STAGING] + [n for _, n in LAYERS]
     result = spark.createDataFrame(counts, "table_name string, row_count bigint")
     return result.orderBy(F.array_position(F.array(*[F.lit(n) for n in order]), F.col("table_name")))

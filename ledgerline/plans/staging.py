@@ -191,9 +191,12 @@ def subscription_events(raw: DataFrame) -> DataFrame:
 
 
 def stg_events(raw: DataFrame) -> DataFrame:
-    return subscription_events(raw).select(
-        "event_id", "event_type", F.col("event_created_at").alias("created_at"), "subscription_snapshot"
-    )
+    return staged_events(subscription_events(raw))
+
+
+def staged_events(events: DataFrame) -> DataFrame:
+    """The staged event columns of ``subscription_events`` output."""
+    return events.select("event_id", "event_type", F.col("event_created_at").alias("created_at"), "subscription_snapshot")
 
 
 def stg_invoices(raw: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class Warehouse:
 
     @cached_property
     def stg_events(self) -> DataFrame:
-        return staging.stg_events(self.raw["events"])
+        return staging.staged_events(self.subscription_events)
 
     @cached_property
     def stg_invoices(self) -> DataFrame:
