@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.dedupe import keep_newest
 from ledgerline.sources.raw import with_payload
-from ledgerline.streaming.files import Generations, batch_lines, pull_file_stream, run_until_caught_up
+from ledgerline.streaming.files import Generations, kept_batch_lines, pull_file_stream, run_until_caught_up
 
 CURRENT_SCHEMA = "object string, id string, payload string, source_file string, line_no int"
 
@@ -34,7 +34,10 @@ class CurrentObjects:
         return self.tables.read(gen)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch_lines(batch)
+        with kept_batch_lines(batch) as lines:
+            self._merge(lines, batch_id)
+
+    def _merge(self, lines: DataFrame, batch_id: int) -> None:
         parsed = with_payload(lines, "object", "payload").select("object", "id", "payload", "source_file", "line_no")
         newest = keep_newest(parsed, ["object", "id"], ["source_file", "line_no"], drop_null_keys=True)
         merged = keep_newest(

@@ -10,8 +10,10 @@ one without losing or repeating input.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,28 @@ def batch_lines(batch: DataFrame) -> DataFrame:
     return with_source_file(number_lines(with_ids)).select("object", "payload", "source_file", "line_no")
 
 
+@contextmanager
+def kept_batch_lines(batch: DataFrame) -> Iterator[DataFrame]:
+    """``batch_lines`` kept for the length of one micro-batch.
+
+    A batch is used by several branches (per-file cursors, the newest copy,
+    skipped-line counts); keeping it reads and numbers its files once.  The
+    batch is bounded by ``maxFilesPerTrigger``, and a lost block is
+    recomputed from the batch's files.
+    """
+    with_ids = batch.withColumn("mid", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = (
+        with_source_file(number_lines(with_ids))
+        .select("object", "payload", "source_file", "line_no")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        yield lines
+    finally:
+        lines.unpersist()
+        with_ids.unpersist()
+
+
 def run_until_caught_up(
     stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None], name: str | None = None
 ) -> None:

@@ -11,12 +11,13 @@ versions built from the current subscription records.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.dedupe import keep_newest
 from ledgerline.plans import dimensions, history, staging
-from ledgerline.streaming.files import Generations, batch_lines, pull_file_stream, run_until_caught_up
+from ledgerline.streaming.files import Generations, kept_batch_lines, pull_file_stream, run_until_caught_up
 
 HISTORY_STREAM_COLUMNS = (
     "subscription_version_id",
@@ -64,8 +65,14 @@ class HistoryStream:
         return history.subscription_history(versions, self.plans)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch_lines(batch).filter(F.col("object") == "events")
-        arriving = keep_newest(staging.event_records(lines), ["id"], ["source_file", "line_no"])
+        with kept_batch_lines(batch) as lines:
+            self._apply(lines.filter(F.col("object") == "events"), batch_id)
+
+    def _apply(self, lines: DataFrame, batch_id: int) -> None:
+        # Parsed once: the store merge, replaced ids and touched ids all read it.
+        arriving = keep_newest(staging.event_records(lines), ["id"], ["source_file", "line_no"]).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         store_gen = self.store.latest(before=batch_id)
         old = self.store.read(store_gen) if store_gen is not None else self._empty_events()
         merged = keep_newest(old.unionByName(arriving), ["id"], ["source_file", "line_no"])
@@ -81,6 +88,7 @@ class HistoryStream:
         rebuilt = history.subscription_history(history.subscription_versions(subs, events), self.plans)
         kept = _touching(previous, touched, "left_anti")
         self.history.write(kept.unionByName(rebuilt), batch_id)
+        arriving.unpersist()
 
     def run(self, max_files: int | None = None) -> None:
         stream = pull_file_stream(self.spark, self.raw_dir, objects="events", max_files=max_files)

@@ -19,7 +19,7 @@ from ledgerline.functions.json import jlong, jstr, parse_payload
 from ledgerline.sources.pull_files import load_time
 from ledgerline.plans.validation import INTEGER_TYPES
 from ledgerline.sources.raw import RAW_OBJECTS
-from ledgerline.streaming.files import Generations, batch_lines, pull_file_stream, run_until_caught_up
+from ledgerline.streaming.files import Generations, kept_batch_lines, pull_file_stream, run_until_caught_up
 
 # Event types an incremental pull asks for.
 PULLED_EVENT_TYPES = (
@@ -84,13 +84,14 @@ class IncrementalPull:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         cursors = self.saved_cursors(before=batch_id).cache()
-        taken, new = take(batch_lines(batch), cursors)
-        taken = taken.select("object", "payload", "source_file", "line_no", load_time().alias("loaded_at"))
-        # Appending batch by batch; a re-run batch replaces its own slice.
-        taken.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("object").parquet(
-            f"{self.out_dir}/_batches/batch_id={batch_id}"
-        )
-        self.cursors.write(new, batch_id)
+        with kept_batch_lines(batch) as lines:
+            taken, new = take(lines, cursors)
+            taken = taken.select("object", "payload", "source_file", "line_no", load_time().alias("loaded_at"))
+            # Appending batch by batch; a re-run batch replaces its own slice.
+            taken.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("object").parquet(
+                f"{self.out_dir}/_batches/batch_id={batch_id}"
+            )
+            self.cursors.write(new, batch_id)
         cursors.unpersist()
 
     def run(self, max_files: int | None = None) -> None:
