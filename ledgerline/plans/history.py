@@ -11,7 +11,7 @@ is linear in the output and no (months x versions) pairs are ever tested.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.scd2 import close_versions, months_in_force
@@ -40,26 +40,42 @@ def subscription_versions(stg_subscriptions: DataFrame, events: DataFrame) -> Da
         F.col("event_created_at").alias("valid_from"),
         *SUBSCRIPTION_COLUMNS,
     )
-    missing = subscriptions_without_events(stg_subscriptions, events)
+    # Versions from the current record count only for subscriptions no event
+    # mentions.  Instead of an anti join (a second pass over the events), both
+    # kinds are unioned and a per-subscription flag drops record versions of
+    # subscriptions that have event versions; the flag's window and the one
+    # that closes versions share the same partitioning by subscription.
     start_status = (
         F.when(
             F.col("status").isNull() | (F.col("status") == "canceled"),
             F.when(F.col("ended_at") == F.col("trial_ended_at"), F.lit("trialing")).otherwise(F.lit("active")),
         ).otherwise(F.col("status"))
     )
-    start = missing.select(
+    # One pass over the current records: a start version for each, plus an
+    # end version for canceled ones, as an exploded array of two structs.
+    start = F.struct(
         F.lit(None).cast("string").alias("event_id"),
         F.lit("snapshot.start").alias("event_type"),
         F.col("started_at").alias("valid_from"),
         *[start_status.alias(c) if c == "status" else F.col(c) for c in SUBSCRIPTION_COLUMNS],
     )
-    end = missing.filter((F.col("status") == "canceled") & F.col("ended_at").isNotNull()).select(
+    end = F.struct(
         F.lit(None).cast("string").alias("event_id"),
         F.lit("snapshot.end").alias("event_type"),
         F.col("ended_at").alias("valid_from"),
         *SUBSCRIPTION_COLUMNS,
     )
-    versions = from_events.unionByName(start).unionByName(end)
+    ended = (F.col("status") == "canceled") & F.col("ended_at").isNotNull()
+    both = F.when(ended, F.array(start, end)).otherwise(F.array(start))
+    record_versions = stg_subscriptions.select(F.explode(both).alias("_v")).select("_v.*")
+    from_record = record_versions.withColumn("_from_events", F.lit(False))
+    versions = from_events.withColumn("_from_events", F.lit(True)).unionByName(from_record)
+    has_events = F.max("_from_events").over(Window.partitionBy("subscription_id"))
+    versions = (
+        versions.withColumn("_has_events", has_events)
+        .filter(F.col("_from_events") | ~F.col("_has_events"))
+        .drop("_from_events", "_has_events")
+    )
     closed = close_versions(versions, "subscription_id", "valid_from", tiebreak=("event_id", "event_type"))
     return closed.select(*VERSION_COLUMNS)
 
@@ -182,9 +198,9 @@ def version_months(history: DataFrame, scaled: bool = False, end: DataFrame | No
     )
 
 
-def state_at_month_end(history: DataFrame, spine: DataFrame) -> DataFrame:
+def state_at_month_end(history: DataFrame, spine: DataFrame, end: DataFrame | None = None) -> DataFrame:
     """Per spine row, each version in force at its month end; unmatched rows once with NULLs."""
-    vm = version_months(history)
+    vm = version_months(history, end=end)
     keys = vm.select("customer_id", "month").distinct()
     unmatched = spine.join(
         keys,

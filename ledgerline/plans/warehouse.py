@@ -93,17 +93,28 @@ class Warehouse:
     def subscription_history(self) -> DataFrame:
         return self._keep(history.subscription_history(self.subscription_versions, self.dim_plan))
 
+    @cached_property
+    def report_end(self) -> DataFrame:
+        """One row ``report_end``: the month of the latest version start.
+
+        Computed once (a single global aggregate, collected as one date) and
+        handed on as a one-row table, so the layers below read the history
+        once for their own work instead of again for the end month.
+        """
+        value = history.report_end(self.subscription_history).first()["report_end"]
+        return self.spark.createDataFrame([(value,)], "report_end date")
+
     @cached_property
     def customer_month_spine(self) -> DataFrame:
-        return history.customer_month_spine(self.subscription_history)
+        return history.customer_month_spine(self.subscription_history, end=self.report_end)
 
     @cached_property
     def state_at_month_end(self) -> DataFrame:
-        return history.state_at_month_end(self.subscription_history, self.customer_month_spine)
+        return history.state_at_month_end(self.subscription_history, self.customer_month_spine, end=self.report_end)
 
     @cached_property
     def customer_months(self) -> DataFrame:
-        return history.customer_months(self.subscription_history, self.customer_month_spine)
+        return history.customer_months(self.subscription_history, self.customer_month_spine, end=self.report_end)
 
     # dimensions
     @cached_property
