@@ -58,7 +58,10 @@ def keep_staging(w: Warehouse) -> list[DataFrame]:
     """
     cached = []
     for name in ("subscription_events",) + tuple(n for n in STAGING if n != "stg_events"):
-        df = getattr(w, name).persist(StorageLevel.MEMORY_AND_DISK)
+        df = getattr(w, name)
+        if df.is_cached:  # kept by the warehouse for the whole session
+            continue
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         setattr(w, name, df)
         cached.append(df)
     return cached

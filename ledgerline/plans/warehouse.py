@@ -1,10 +1,11 @@
 """The warehouse: every layer built lazily from the eight raw tables.
 
 ``Warehouse`` wires the layer functions together and memoises each layer's
-DataFrame, so all consumers of a layer share one logical plan.  The two
-layers read by many consumers (subscription history and the monthly revenue
-fact) can be kept with ``persist`` so a session that asks many questions
-computes them once.
+DataFrame, so all consumers of a layer share one logical plan.  With
+``persist`` the layers read by many consumers (the staging tables, which
+hold the parsed JSON, subscription history and the monthly revenue fact) are
+kept, so a session that asks many questions parses every raw line and
+builds the history once.
 """
 
 from __future__ import annotations
@@ -42,23 +43,23 @@ class Warehouse:
     # staging
     @cached_property
     def stg_customers(self) -> DataFrame:
-        return staging.stg_customers(self.raw["customers"])
+        return self._keep(staging.stg_customers(self.raw["customers"]))
 
     @cached_property
     def stg_products(self) -> DataFrame:
-        return staging.stg_products(self.raw["products"])
+        return self._keep(staging.stg_products(self.raw["products"]))
 
     @cached_property
     def stg_prices(self) -> DataFrame:
-        return staging.stg_prices(self.raw["prices"])
+        return self._keep(staging.stg_prices(self.raw["prices"]))
 
     @cached_property
     def stg_subscriptions(self) -> DataFrame:
-        return staging.stg_subscriptions(self.raw["subscriptions"])
+        return self._keep(staging.stg_subscriptions(self.raw["subscriptions"]))
 
     @cached_property
     def subscription_events(self) -> DataFrame:
-        return staging.subscription_events(self.raw["events"])
+        return self._keep(staging.subscription_events(self.raw["events"]))
 
     @cached_property
     def stg_events(self) -> DataFrame:
@@ -66,15 +67,15 @@ class Warehouse:
 
     @cached_property
     def stg_invoices(self) -> DataFrame:
-        return staging.stg_invoices(self.raw["invoices"])
+        return self._keep(staging.stg_invoices(self.raw["invoices"]))
 
     @cached_property
     def stg_charges(self) -> DataFrame:
-        return staging.stg_charges(self.raw["charges"])
+        return self._keep(staging.stg_charges(self.raw["charges"]))
 
     @cached_property
     def stg_refunds(self) -> DataFrame:
-        return staging.stg_refunds(self.raw["refunds"])
+        return self._keep(staging.stg_refunds(self.raw["refunds"]))
 
     @cached_property
     def latest_raw_objects(self) -> DataFrame:
