@@ -204,3 +204,69 @@ def test_dim_date_is_every_day_of_the_covered_years(spark, folder):
         assert r.day_name == d.strftime("%A") and r.month_name == d.strftime("%B")
         assert r.is_month_end == ((d + dt.timedelta(days=1)).day == 1)
         assert r.is_weekend == (d.isoweekday() in (6, 7))
+
+
+def _order_key(created_at, event_id):
+    missing = created_at is None or pd.isna(created_at)
+    return (0 if missing else 1, pd.Timestamp(0) if missing else pd.Timestamp(created_at), event_id or "")
+
+
+def test_dq_last_snapshot_compares_latest_event_with_current_record(spark, folder):
+    events = jobs.stg_events(spark, folder).toPandas()
+    last = {}
+    for r in events.itertuples(index=False):
+        snapshot = json.loads(r.subscription_snapshot) if r.subscription_snapshot is not None else None
+        sid = snapshot.get("id") if isinstance(snapshot, dict) else None
+        if not isinstance(sid, str):
+            continue
+        key = _order_key(r.created_at, r.event_id)
+        if sid not in last or key > last[sid][0]:
+            last[sid] = (key, r.event_id, snapshot)
+    current = jobs.latest_raw_objects(spark, folder).filter("object = 'subscriptions'").toPandas()
+    payload = dict(zip(current["id"], current["payload"]))
+    subs = jobs.stg_subscriptions(spark, folder).toPandas()
+    want = set()
+    for r in subs.itertuples(index=False):
+        if r.subscription_id not in last:
+            continue
+        _, event_id, snapshot = last[r.subscription_id]
+        if json.loads(payload[r.subscription_id]) != snapshot:
+            want.add((r.subscription_id, event_id, snapshot.get("status"), r.status))
+    got = jobs.dq_last_snapshot(spark, folder).toPandas()
+    assert {tuple(r) for r in got[["subscription_id", "last_event_id", "status_in_event", "status_current"]].itertuples(index=False)} == want
+
+
+def _shifted(anchor: dt.datetime, months: int) -> dt.datetime:
+    if months == 0:
+        return anchor
+    index = anchor.month - 1 + months
+    return anchor.replace(year=anchor.year + index // 12, month=index % 12 + 1, day=min(anchor.day, 28))
+
+
+def test_billing_periods_follow_the_anchor_day(spark, folder):
+    subs = jobs.stg_subscriptions(spark, folder).toPandas()
+    moments = [
+        pd.Timestamp(v).to_pydatetime()
+        for col in ("created_at", "started_at", "canceled_at", "ended_at")
+        for v in subs[col]
+        if v is not None and not pd.isna(v)
+    ]
+    horizon = max(moments)
+    want = set()
+    for r in subs.itertuples(index=False):
+        if r.started_at is None or pd.isna(r.started_at):
+            continue
+        anchor = pd.Timestamp(r.started_at).to_pydatetime()
+        stop = horizon if r.ended_at is None or pd.isna(r.ended_at) else pd.Timestamp(r.ended_at).to_pydatetime()
+        step = 12 if r.billing_interval == "year" else 1
+        k = 0
+        while k == 0 or _shifted(anchor, k * step) < stop:
+            want.add((r.subscription_id, k, _shifted(anchor, k * step), _shifted(anchor, (k + 1) * step)))
+            k += 1
+    got = jobs.billing_periods(spark, folder).toPandas()
+    rows = {
+        (r.subscription_id, r.period_number, pd.Timestamp(r.period_start).to_pydatetime(), pd.Timestamp(r.period_end).to_pydatetime())
+        for r in got.itertuples(index=False)
+    }
+    assert len(got) == len(rows)
+    assert rows == want
