@@ -270,3 +270,55 @@ def test_billing_periods_follow_the_anchor_day(spark, folder):
     }
     assert len(got) == len(rows)
     assert rows == want
+
+
+# Object literal each raw table's records must carry.
+OBJECT_LITERALS = {
+    "customers": "customer",
+    "products": "product",
+    "prices": "price",
+    "subscriptions": "subscription",
+    "invoices": "invoice",
+    "charges": "charge",
+    "refunds": "refund",
+    "events": "event",
+}
+
+
+def test_validate_raw_flags_unparseable_lines_and_wrong_object_literals(spark, folder):
+    want = set()
+    for obj in RAW_OBJECTS:
+        raw = pd.read_parquet(f"{folder}/raw_{obj}.parquet")
+        for payload, source_file, line_no in zip(raw["payload"], raw["source_file"], raw["line_no"]):
+            if payload is None or not payload.strip():
+                continue
+            doc = _json_object(payload)
+            if doc is None:
+                want.add((obj, source_file, int(line_no), "unparseable"))
+            elif doc.get("object") is not None and doc.get("object") != OBJECT_LITERALS[obj]:
+                want.add((obj, source_file, int(line_no), "object_literal"))
+    found = jobs.validate_raw(spark, folder)
+    got = found.filter("rule in ('unparseable', 'object_literal')").toPandas()
+    rows = {(r.object, r.source_file, int(r.line_no), r.rule) for r in got.itertuples(index=False)}
+    assert len(rows) == len(got)
+    assert rows == want
+    unparseable = {(o, f, n) for o, f, n, rule in want if rule == "unparseable"}
+    others = found.filter("rule <> 'unparseable'").toPandas()
+    assert not unparseable & {(r.object, r.source_file, int(r.line_no)) for r in others.itertuples(index=False)}
+
+
+def test_validate_raw_quarantine_holds_each_failing_line_once_with_its_rules(spark, folder):
+    from ledgerline.plans import validation
+
+    w = jobs.warehouse(spark, folder)
+    found = validation.validate_raw(w.raw)
+    expected = defaultdict(set)
+    for r in found.toPandas().itertuples(index=False):
+        expected[(r.object, r.source_file, int(r.line_no))].add(r.rule)
+    kept = validation.quarantine(w.raw, found).toPandas()
+    assert len(kept) == len(expected)
+    for r in kept.itertuples(index=False):
+        assert set(r.rules) == expected[(r.object, r.source_file, int(r.line_no))]
+    if expected:
+        with pytest.raises(ValueError):
+            validation.validate_raw(w.raw, strict=True)
