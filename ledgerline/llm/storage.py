@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``, which all executors reach.
+
+    A local session without that setting gets a temporary folder; a cluster
+    must name one.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared checkpoint folder.
+    """``df`` computed once, written as a table to the shared folder and read back.
 
-    The folder is the session's ``spark.checkpoint.dir``. A local session
-    without that setting gets a temporary folder; a cluster must name one.
+    A lost executor then costs no more than reading files again. Spark also
+    knows the written table's size, so it broadcasts it in a join only if it is
+    small, and it can split a hot key, as no earlier partitioning is kept.
     """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local["):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="checkpoints-")
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+    folder = f"{shared_folder(df.sparkSession)}/settled-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
