@@ -1,8 +1,8 @@
 """64-bit hashes of all words of many texts, computed on whole byte arrays.
 
-A word's hash is a polynomial over its UTF-8 bytes modulo 2**64. Running sums
-give the hash of every word of a buffer at once, without a Python step for
-each word. A-Z count as a-z.
+A word's hash is a polynomial over its values modulo 2**64. Running sums give
+the hash of every word of a buffer at once, without a Python step for each
+word.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
+_powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all output bits (the splitmix64 finaliser)."""
@@ -29,6 +31,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _power(sign: int, size: int) -> np.ndarray:
+    if len(_powers[sign]) < size:
+        factors = np.full(max(size, 2 * SLICE_BYTES), BASE if sign > 0 else BASE_INVERSE, np.uint64)
+        factors[0] = 1
+        _powers[sign] = np.cumprod(factors)
+    return _powers[sign]
+
+
+class SpanHasher:
+    """Hashes of any spans of an array of 64-bit values."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _power(1, len(values) + 1)[: len(values)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * _power(-1, len(self.sums))[starts])
+
+
 def _byte_values() -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
     values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
@@ -39,31 +60,34 @@ BYTE_VALUES = _byte_values()
 
 
 class WordHasher:
-    """Hashes the words between the single-byte separators that a pattern matches."""
+    """Hashes the words between the single-byte separators that a pattern matches; A-Z count as a-z.
 
-    def __init__(self, separator: re.Pattern[bytes] = WHITE_SPACE) -> None:
+    With ``prefixes`` a word gives a row of hashes: its own, then one for its
+    first bytes of each length; 0 where the word is no longer than that.
+    """
+
+    def __init__(self, separator: re.Pattern[bytes] = WHITE_SPACE, prefixes: Sequence[int] = ()) -> None:
         self.separator = separator
+        self.prefixes = prefixes
         self.in_word = np.array([not separator.match(bytes([b])) for b in range(256)])
-        self._grow(SLICE_BYTES * 2)
-
-    def _grow(self, size: int) -> None:
-        factors = np.full(size, BASE, np.uint64)
-        inverses = np.full(size, BASE_INVERSE, np.uint64)
-        factors[0] = inverses[0] = 1
-        self.powers, self.inverse_powers = np.cumprod(factors), np.cumprod(inverses)
 
     def _slice(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and start offsets of the words in ``data``."""
         raw = np.frombuffer(data, np.uint8)
-        if len(raw) > len(self.powers):
-            self._grow(len(raw))
         padded = np.zeros(len(raw) + 2, np.int8)
         padded[1:-1] = self.in_word[raw]
         edges = np.flatnonzero(np.diff(padded))
         starts, ends = edges[::2], edges[1::2]
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[raw] * self.powers[: len(raw)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * self.inverse_powers[starts]), starts
+        hashed = SpanHasher(BYTE_VALUES[raw])
+        words = hashed(starts, ends)
+        if not self.prefixes:
+            return words, starts
+        found = np.zeros((len(words), 1 + len(self.prefixes)), np.uint64)
+        found[:, 0] = words
+        for column, length in enumerate(self.prefixes, 1):
+            longer = ends - starts > length
+            found[longer, column] = hashed(starts[longer], starts[longer] + length) ^ np.uint64(length)
+        return found, starts
 
     def _long(self, data: bytes) -> np.ndarray:
         """Hashes of one long text, cut into slices between words."""
