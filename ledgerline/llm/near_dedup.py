@@ -140,12 +140,14 @@ def _links(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     with its smallest id, which is the original as often as not; a bucket of
     copies thus takes one comparison for each member. Buckets whose members are
     then connected are finished. The others draw centres at random, so a set
-    meets new ones in each of its bands, and twice as many each time, until a
-    turn confirms no further link.
+    meets new ones in each of its bands, and four times as many each time, until a
+    turn confirms no further link. Members of a bucket's first component wait
+    for the others to come to them, so the few that a large group has left over
+    are not compared with it from both sides.
     """
     rows = sketches.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = settled(rows.join(settled(shared), "bucket")).withColumn("component", F.col("id"))
+    members = settled(rows.join(settled(shared), "bucket")).select("*", F.col("id").alias("component"), F.lit(None).alias("home"))
     bucket = Window.partitionBy("bucket")
     place = F.row_number().over(bucket.orderBy("id"))
     connected, links, done, centres = None, None, 0, 1
@@ -153,7 +155,8 @@ def _links(sketches: DataFrame, texts: DataFrame) -> DataFrame:
         central = members.select("bucket", F.col("id").alias("centre"), F.col("component").alias("other"), place.alias("place"))
         central = settled(central.where(F.col("place") <= done + centres).where(F.col("place") > done))
         pairs = (
-            members.join(central, "bucket")
+            members.where("home IS NULL OR component != home")
+            .join(central, "bucket")
             .where("component != other")
             .select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b"))
             .distinct()
@@ -165,16 +168,16 @@ def _links(sketches: DataFrame, texts: DataFrame) -> DataFrame:
         connected = settled(connected_components(links))
         members = (
             members.where(F.col("members") > done + centres + 1)
-            .drop("component")
+            .drop("component", "home")
             .join(connected.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("component", F.coalesce("component", "id"))
         )
-        mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        members = settled(members.join(settled(mixed.select("bucket")), "bucket"))
+        mixed = members.groupBy("bucket").agg(F.min("component").alias("home"), F.max("component").alias("last")).where("home != last")
+        members = settled(members.join(settled(mixed.drop("last")), "bucket"))
         if members.isEmpty():
             return connected
         done = done + centres if done else 1
-        centres *= 2
+        centres *= 4
         place = F.row_number().over(bucket.orderBy(F.xxhash64("bucket", "id"), "id"))
 
 
