@@ -112,14 +112,13 @@ def _could_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _are_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts_a, texts_b = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
+    for part in (p for b in batches for p in slices(b, "text_a", "text_b")):
         similar = []
-        for part in slices([(x or "") + (y or "") for x, y in zip(texts_a, texts_b, strict=True)]):
-            for x, y in zip(shingle_sets(texts_a[part]), shingle_sets(texts_b[part]), strict=True):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * shared >= SIMILARITY * (len(x) + len(y) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        sets = (shingle_sets(part.column(c).to_pylist()) for c in ("text_a", "text_b"))
+        for a, b in zip(*sets, strict=True):
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            similar.append(100 * shared >= SIMILARITY * (len(a) + len(b) - shared))
+        yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:

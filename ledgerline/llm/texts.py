@@ -6,27 +6,28 @@ import os
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-#: Characters of text that a function gets at once; a longer text comes alone.
-BATCH_CHARS = 4_000_000
-
+#: Bytes of text that a function gets at once; a longer text comes alone.
+BATCH_BYTES = 2_000_000
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def slices(texts: Sequence[str | None], limit: int = BATCH_CHARS) -> Iterator[slice]:
-    """Consecutive slices of ``texts`` that hold at most ``limit`` characters, or one text."""
+def slices(batch: pa.RecordBatch, *texts: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``batch`` whose ``texts`` columns take at most ``limit`` bytes, or one row."""
     start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
+    lengths = zip(*(pc.fill_null(pc.binary_length(batch.column(t)), 0).to_pylist() for t in texts), strict=True)
+    for i, length in enumerate(map(sum, lengths)):
+        size += length
         if size > limit and i > start:
-            yield slice(start, i)
-            start, size = i, len(text or "")
-    if start < len(texts):
-        yield slice(start, len(texts))
+            yield batch.slice(start, i - start)
+            start, size = i, length
+    if start < batch.num_rows:
+        yield batch.slice(start)
 
 
 def map_batches(
@@ -55,14 +56,12 @@ def map_texts(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(kept)
-        for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            for part in slices(texts):
-                given = batch.slice(part.start, part.stop - part.start).columns[:-1]
-                columns = [*given, *function(texts[part])]
-                yield pa.RecordBatch.from_arrays(
-                    [c if isinstance(c, pa.Array) and c.type == f.type else pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)],
-                    schema=arrow,
-                )
+        for part in (p for b in batches for p in slices(b, "text of the row")):
+            *given, texts = part.columns
+            columns = [*given, *function(texts.to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [c if isinstance(c, pa.Array) and c.type == f.type else pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)],
+                schema=arrow,
+            )
 
     return map_batches(made, apply, kept)
