@@ -72,13 +72,5 @@ def jts(v: Column, path: str) -> Column:
     return epoch_to_ts(jlong(v, path))
 
 
-def is_integer(v: Column, path: str) -> Column:
-    """True when the value at ``path`` is a JSON integer (not text, not a fraction)."""
-    value = F.variant_get(v, path, "variant")
-    return F.schema_of_variant(value).isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (
-        F.schema_of_variant(value).startswith("DECIMAL") & F.schema_of_variant(value).endswith(",0)")
-    )
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

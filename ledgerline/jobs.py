@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import integrity, quality, staging, validation
+from ledgerline.plans import integrity, metrics, quality, staging, validation
 from ledgerline.plans.warehouse import Warehouse
+from ledgerline.sources.raw import read_raw_tables
 
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
 
@@ -301,3 +302,12 @@ def billing_periods(spark: SparkSession, path: str) -> DataFrame:
 
 def validate_raw(spark: SparkSession, path: str) -> DataFrame:
     return validation.validate_raw(warehouse(spark, path).raw)
+
+
+def metrics_by_quarter(spark: SparkSession, path: str) -> DataFrame:
+    return metrics.metrics_by_quarter(warehouse(spark, path).customer_mrr_monthly)
+
+
+def subscription_fields(spark: SparkSession, path: str) -> DataFrame:
+    raw = read_raw_tables(spark, path)
+    return staging.subscription_snapshots(raw["subscriptions"], raw["events"])

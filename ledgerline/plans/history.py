@@ -155,10 +155,11 @@ def subscription_mrr(next_month: Column) -> Column:
 
 
 # Monthly revenue of a version is unit x seats x (100 - pct) / 100 / (12 or 1).
-# Scaled by MRR_DENOMINATOR it is the integer unit x seats x round(100 x (100 - pct))
-# x (1 or 12) for percents with up to two decimals, so month totals can be
-# summed exactly and rounded exactly at halves.
-MRR_DENOMINATOR = 120000
+# Scaled by MRR_DENOMINATOR it is an integer for percents with up to
+# PERCENT_DIGITS decimals, so month totals can be summed exactly and rounded
+# exactly at halves.
+PERCENT_DIGITS = 10
+MRR_DENOMINATOR = 12 * 100 * 10**PERCENT_DIGITS
 
 
 def subscription_mrr_scaled(next_month: Column) -> Column:
@@ -167,7 +168,8 @@ def subscription_mrr_scaled(next_month: Column) -> Column:
         F.col("discount_ended_at").isNull() | (F.col("discount_ended_at") >= next_month)
     )
     pct = F.when(discount_live, F.coalesce(F.col("discount_percent_off"), F.lit(0.0))).otherwise(F.lit(0.0))
-    kept = F.round((F.lit(100.0) - pct) * F.lit(100.0)).cast("decimal(38,0)")
+    left = F.lit(100) - pct.cast(f"decimal(13,{PERCENT_DIGITS})")
+    kept = (left * F.lit(10**PERCENT_DIGITS)).cast("decimal(38,0)")
     per_month = F.when(F.col("billing_interval") == "year", F.lit(1)).otherwise(F.lit(12)).cast("decimal(38,0)")
     gross = F.col("unit_amount_cents").cast("decimal(38,0)") * F.col("quantity").cast("decimal(38,0)")
     return F.when(F.col("status").isin(*PAYING_STATUSES), gross * kept * per_month).otherwise(
@@ -251,7 +253,8 @@ def customer_months(history: DataFrame, spine: DataFrame, end: DataFrame | None
     return joined.select(
         "customer_id",
         "month",
-        F.round(F.coalesce(F.col("_mrr_scaled"), F.lit(0)) / F.lit(MRR_DENOMINATOR), 0).cast("bigint").alias("mrr_cents"),
+        # Whole-number division rounds halves up, exactly.
+        F.expr(f"(2 * coalesce(_mrr_scaled, 0BD) + {MRR_DENOMINATOR}BD) div {2 * MRR_DENOMINATOR}BD").alias("mrr_cents"),
         F.col("_top.plan_tier").alias("plan_tier"),
         F.col("_top.billing_interval").alias("billing_interval"),
         "has_past_due_subscription",

@@ -98,6 +98,20 @@ def _needed(names: Sequence[str]) -> list[str]:
     return out
 
 
+def _with_derived(out: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``out`` with the derived metrics and ratios among ``names``, dependencies first."""
+    for n in names:
+        m = METRICS[n]
+        if m.kind == "derived":
+            if m.expr == "times12":
+                out = out.withColumn(n, F.col(m.inputs[0]) * F.lit(12.0))
+            else:
+                out = out.withColumn(n, sum((F.col(i) for i in m.inputs[1:]), F.col(m.inputs[0])))
+        elif m.kind == "ratio":
+            out = out.withColumn(n, safe_div(F.col(m.inputs[0]), F.col(m.inputs[1])))
+    return out
+
+
 def metric_query(
     fact: DataFrame,
     metrics: Sequence[str] = ALL_METRICS,
@@ -134,15 +148,7 @@ def metric_query(
             agg = F.count(value) if per_month else F.count_distinct(value)
             aggs.append(agg.cast("bigint").alias(n))
     out = rows.groupBy(*dimensions).agg(*aggs)
-    for n in needed:
-        m = METRICS[n]
-        if m.kind == "derived":
-            if m.expr == "times12":
-                out = out.withColumn(n, F.col(m.inputs[0]) * F.lit(12.0))
-            else:
-                out = out.withColumn(n, sum((F.col(i) for i in m.inputs[1:]), F.col(m.inputs[0])))
-        elif m.kind == "ratio":
-            out = out.withColumn(n, safe_div(F.col(m.inputs[0]), F.col(m.inputs[1])))
+    out = _with_derived(out, needed)
     return out.select(*dimensions, *metrics)
 
 
@@ -150,6 +156,42 @@ def metrics_monthly(fact: DataFrame) -> DataFrame:
     return metric_query(fact, ALL_METRICS, ("month",))
 
 
+def metrics_by_quarter(fact: DataFrame) -> DataFrame:
+    """The eighteen metrics per calendar quarter.
+
+    Stocks are taken at the quarter's first or last month present, flows are
+    summed. Each customer's quarter is put together first, which tells whose
+    revenue of the first month is still there in the last.
+    """
+    rows = fact.withColumn("quarter", F.trunc("month", "quarter"))
+    ends = rows.groupBy("quarter").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
+    flows = ("new", "expansion", "contraction", "churned", "reactivation", "net_new")
+    customers = (
+        rows.join(ends, "quarter")
+        .groupBy("quarter", "customer_id")
+        .agg(
+            F.sum(F.when(F.col("month") == F.col("_first"), F.col("starting_mrr_cents"))).alias("starting"),
+            F.sum(F.when(F.col("month") == F.col("_last"), F.col("ending_mrr_cents"))).alias("ending"),
+            F.max(_cond("churned")).alias("churned_once"),
+            *[F.sum(f"{name}_mrr_cents").alias(name) for name in flows],
+        )
+    )
+
+    def total(column: Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("double") / F.lit(100.0)
+
+    out = customers.groupBy("quarter").agg(
+        total(F.col("ending")).alias("total_mrr"),
+        total(F.col("starting")).alias("starting_mrr_total"),
+        *[total(F.col(name)).alias(f"{name}_mrr_total") for name in flows],
+        total(F.when(F.col("starting") > 0, F.col("ending"))).alias("retained_mrr_total"),
+        F.count_if(F.col("ending") > 0).alias("paying_customers"),
+        F.count_if(F.col("starting") > 0).alias("starting_customers"),
+        F.count_if("churned_once").alias("churned_customers"),
+    )
+    return _with_derived(out, ALL_METRICS).select("quarter", *ALL_METRICS)
+
+
 def metrics_last_n(fact: DataFrame, n: int = 12) -> DataFrame:
     """Headline metrics for the latest ``n`` months, oldest first."""
     return metric_query(fact, HEADLINE_METRICS, ("month",), last_n=n).orderBy("month")

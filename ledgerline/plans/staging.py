@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import jarray_len, jbool, jdouble, jint, jlong, jstr, jts
+from ledgerline.functions.json import is_json_object, jarray_len, jbool, jdouble, jint, jlong, jstr, jts, parse_payload
 from ledgerline.operators.dedupe import keep_newest
 from ledgerline.sources.raw import with_payload
 
@@ -89,6 +89,23 @@ def subscription_fields(v: Column, base: str = "$") -> list[Column]:
     ]
 
 
+def subscription_snapshots(subscriptions: DataFrame, events: DataFrame) -> DataFrame:
+    """The twenty subscription fields of every raw row that holds a subscription.
+
+    These are current records (``object`` is subscriptions) and the snapshots
+    that subscription events carry (events). Older copies and repeated lines
+    count as well.
+    """
+    place = ("source_file", "line_no")
+    current = subscriptions.select(*place, "payload", parse_payload("payload").alias("v")).filter(is_json_object("payload", F.col("v")))
+    parsed = events.select(*place, parse_payload("payload").alias("v"))
+    snapshot = F.schema_of_variant(F.try_variant_get("v", "$.data.object", "variant"))
+    changes = parsed.filter(jstr(F.col("v"), "$.type").startswith("customer.subscription.") & snapshot.startswith("OBJECT"))
+    return current.select(F.lit("subscriptions").alias("object"), *place, *subscription_fields(F.col("v"))).unionByName(
+        changes.select(F.lit("events").alias("object"), *place, *subscription_fields(F.col("v"), "$.data.object"))
+    )
+
+
 def stg_customers(raw: DataFrame) -> DataFrame:
     def fields(v: Column) -> list[Column]:
         return [

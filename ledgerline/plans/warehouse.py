@@ -135,9 +135,6 @@ class Warehouse:
         )
         return dimensions.dim_date_between(bounds)
 
-    def dim_date_fixed(self, start: dt.date | str, end: dt.date | str) -> DataFrame:
-        return dimensions.dim_date(self.spark, start, end)
-
     # facts
     @cached_property
     def customer_mrr_monthly(self) -> DataFrame:

@@ -104,9 +104,10 @@ def raw_ingest(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
 
 
 def raw_row_counts(spark: SparkSession, raw_tables_dir: str) -> DataFrame:
-    """Rows per raw table: object, rows_loaded."""
+    """Rows per raw table, blank lines aside: object, rows_loaded."""
     parts = [
         spark.read.parquet(f"{raw_tables_dir.rstrip('/')}/{raw_table_name(obj)}.parquet")
+        .filter(non_blank("payload"))
         .agg(F.count(F.lit(1)).alias("rows_loaded"))
         .select(F.lit(obj).alias("object"), "rows_loaded")
         for obj in RAW_OBJECTS

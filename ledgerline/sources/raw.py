@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import is_json_object, jstr, non_blank, parse_payload
+from ledgerline.functions.json import jstr, parse_payload
 
 # The eight billing objects, in load order.
 RAW_OBJECTS = ("customers", "products", "prices", "subscriptions", "invoices", "charges", "refunds", "events")
@@ -48,23 +48,10 @@ def raw_table_name(obj: str) -> str:
 def read_raw_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The eight raw tables stored as ``<path>/raw_<object>.parquet``."""
     return {
-        obj: spread(spark.read.parquet(f"{path.rstrip('/')}/{raw_table_name(obj)}.parquet")) for obj in RAW_OBJECTS
+        obj: spark.read.parquet(f"{path.rstrip('/')}/{raw_table_name(obj)}.parquet") for obj in RAW_OBJECTS
     }
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read as fewer splits than the cluster has cores.
-
-    Parsing JSON is the costly step of every staging job; a small table
-    stored as one file would otherwise be parsed by a single task.  Large
-    tables already arrive as many splits and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_payload(raw: DataFrame, *keep: str) -> DataFrame:
     """Raw rows with the parsed VARIANT ``v`` and the payload ``id``.
 
@@ -75,17 +62,3 @@ def with_payload(raw: DataFrame, *keep: str) -> DataFrame:
     cols = [c for c in ("source_file", "line_no", "loaded_at") + keep if c in raw.columns]
     parsed = raw.select(*cols, parse_payload("payload").alias("v"))
     return parsed.withColumn("id", jstr(F.col("v"), "$.id"))
-
-
-def parsed_lines(raw: DataFrame) -> DataFrame:
-    """Non-blank lines that parse as a JSON object, with the VARIANT ``v`` and ``id``.
-
-    Lines without an id keep ``id`` NULL; callers decide whether they count.
-    """
-    v = parse_payload("payload")
-    return (
-        raw.filter(non_blank("payload"))
-        .withColumn("v", v)
-        .filter(is_json_object("payload", F.col("v")))
-        .withColumn("id", jstr(F.col("v"), "$.id"))
-    )

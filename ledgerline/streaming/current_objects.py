@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.json import non_blank
 from ledgerline.operators.dedupe import keep_newest
 from ledgerline.sources.raw import with_payload
 from ledgerline.streaming.files import Generations, kept_batch_lines, pull_file_stream, run_until_caught_up
@@ -47,8 +48,8 @@ class CurrentObjects:
             parsed.filter(F.col("id").isNull())
             .groupBy("object")
             .agg(
-                F.count_if(F.trim("payload") == "").alias("blank_lines"),
-                F.count_if(F.trim("payload") != "").alias("malformed_lines"),
+                F.count_if(~non_blank("payload")).alias("blank_lines"),
+                F.count_if(non_blank("payload")).alias("malformed_lines"),
             )
             .withColumn("batch_id", F.lit(batch_id))
         )

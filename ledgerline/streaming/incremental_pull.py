@@ -94,8 +94,14 @@ class IncrementalPull:
             self.cursors.write(new, batch_id)
         cursors.unpersist()
 
-    def run(self, max_files: int | None = None) -> None:
-        stream = pull_file_stream(self.spark, self.raw_dir, max_files=max_files)
+    def run(self) -> None:
+        """Take all files present in one batch.
+
+        The file source orders files by their modification time. Smaller batches
+        could move a cursor past older files that come later; within a batch
+        files are taken in the order of their names.
+        """
+        stream = pull_file_stream(self.spark, self.raw_dir)
         run_until_caught_up(stream, f"{self.state}/checkpoint", self.process)
 
     def raw_table(self, obj: str) -> DataFrame:
@@ -126,10 +132,10 @@ class IncrementalPull:
 
 
 def incremental_pull(
-    spark: SparkSession, raw_dir: str, out_dir: str, state_dir: str, start_cursor: int = 0, max_files: int | None = None
+    spark: SparkSession, raw_dir: str, out_dir: str, state_dir: str, start_cursor: int = 0
 ) -> DataFrame:
     """Run the pull until caught up with the files present; return per-object totals."""
     job = IncrementalPull(spark, raw_dir, out_dir, state_dir, start_cursor)
-    job.run(max_files=max_files)
+    job.run()
     return job.summary()
 
