@@ -30,6 +30,8 @@ LONG_WORD = 64
 
 SPACE = "\u2581"
 NONE = np.int64(1 << 62)
+#: Size of the table of merges, as a power of two.
+SLOT_BITS = 19
 NORMAL, BYTE = 1, 6
 
 
@@ -66,7 +68,7 @@ class Pieces:
 
     def _index(self) -> None:
         """An open hash table of the merges: a pair is at its slot or in the next few."""
-        self.slots = 1 << 21
+        self.slots = 1 << SLOT_BITS
         self.keys = np.full(self.slots + 64, -1, np.int64)
         self.values = np.full(self.slots + 64, -1, np.int32)
         self.reach = 1
@@ -79,7 +81,7 @@ class Pieces:
             self.reach = max(self.reach, slot - start + 1)
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 21)).astype(np.int64)
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
     def merged(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The piece that each pair makes, or -1."""

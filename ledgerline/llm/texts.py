@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Bytes of text that a function gets at once; a longer text comes alone.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -33,8 +33,13 @@ def slices(batch: pa.RecordBatch, *texts: str, limit: int = BATCH_BYTES) -> Iter
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
-    """``rows.mapInArrow`` whose workers also look for this package where the caller found it."""
+    """``rows.mapInArrow`` whose workers also look for this package where the caller found it.
+
+    They return the memory of large arrays as soon as these are freed, so idle
+    workers leave it to others.
+    """
     environment = rows.sparkSession.sparkContext.environment
+    environment.setdefault("MALLOC_MMAP_THRESHOLD_", "1000000")
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if PACKAGE_ROOT not in paths:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, PACKAGE_ROOT]))

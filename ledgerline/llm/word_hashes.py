@@ -33,7 +33,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _power(sign: int, size: int) -> np.ndarray:
     if len(_powers[sign]) < size:
-        factors = np.full(max(size, 2 * SLICE_BYTES), BASE if sign > 0 else BASE_INVERSE, np.uint64)
+        factors = np.full(max(size, SLICE_BYTES + SLICE_BYTES // 4), BASE if sign > 0 else BASE_INVERSE, np.uint64)
         factors[0] = 1
         _powers[sign] = np.cumprod(factors)
     return _powers[sign]
