@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -26,6 +26,8 @@ BANDS = 25
 BAND_BUCKETS = 5
 #: Standard deviations below SIMILARITY at which an estimate rules a pair out.
 MARGIN = 4.0
+#: Classes of set sizes for each factor of e.
+SIZE_CLASSES = 25
 
 
 @lru_cache
@@ -132,52 +134,58 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
     return settled(map_batches(both, _are_similar, pairs.schema))
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size.cast("double")) * SIZE_CLASSES)
+
+
+def _rare_meetings(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``sets`` in different components that may be similar, by their rarest shingles.
+
+    All sets are read from their rarest shingle to their commonest. Where two
+    sets first meet, ``left`` tells how many shingles each still has, and they
+    cannot share more. So they must meet early, while both have enough left to
+    be similar. Near copies of one text do so only in what few of them have. No
+    similar pair is missed. Of each pair one set is ``open``; it looks up the
+    classes of sizes that could still match.
+    """
+    wanted = texts.join(sets.select("id"), "id", "left_semi")
+    of_texts = map_texts(wanted, ["id"], "text", "shingles array<long>", lambda t: ([s.astype(np.int64) for s in shingle_sets(t)],))
+    rows = settled(of_texts.select("id", F.explode("shingles").alias("shingle")))
+    shared = settled(rows.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1"))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("owners"), "shingle")
+    placed = rows.join(shared, "shingle").select("id", "shingle", F.dense_rank().over(commonest_first).alias("left"))
+    early = settled(placed.join(sets, "id").where(F.col("left") * 100 >= F.col("size") * SIMILARITY))
+    size, left = F.col("size"), F.col("left")
+    smallest = F.ceil(size * SIMILARITY / 100)
+    largest = F.greatest(smallest, F.floor(left * (100 + SIMILARITY) / SIMILARITY) - size)
+    seeking = early.where("open").withColumn("class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
+    others = early.select("shingle", _size_class(size).alias("class"), *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "left", "component")])
+    enough = F.least("left", "other_left") * (100 + SIMILARITY) >= (size + F.col("other_size")) * SIMILARITY
+    met = seeking.join(others, ["shingle", "class"]).where(enough & (F.col("component") != F.col("other_component")))
+    return met.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
+
+
 def _links(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """``node, component`` of all sets that have a similar one.
 
     Sets that share a band lie in one bucket. Each bucket compares its members
     with its smallest id, which is the original as often as not; a bucket of
     copies thus takes one comparison for each member. Buckets whose members are
-    then connected are finished. The others draw centres at random, so a set
-    meets new ones in each of its bands, and four times as many each time, until a
-    turn confirms no further link. Members of a bucket's first component wait
-    for the others to come to them, so the few that a large group has left over
-    are not compared with it from both sides.
+    then connected are finished. In the others, the members outside the
+    bucket's first component look for similar sets by their rarest shingles.
     """
     rows = sketches.select("id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = settled(rows.join(settled(shared), "bucket")).select("*", F.col("id").alias("component"), F.lit(None).alias("home"))
-    bucket = Window.partitionBy("bucket")
-    place = F.row_number().over(bucket.orderBy("id"))
-    connected, links, done, centres = None, None, 0, 1
-    while True:
-        central = members.select("bucket", F.col("id").alias("centre"), F.col("component").alias("other"), place.alias("place"))
-        central = settled(central.where(F.col("place") <= done + centres).where(F.col("place") > done))
-        pairs = (
-            members.where("home IS NULL OR component != home")
-            .join(central, "bucket")
-            .where("component != other")
-            .select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b"))
-            .distinct()
-        )
-        found = _confirmed(pairs, sketches, texts)
-        if connected is not None and found.isEmpty():
-            return connected
-        links = found if links is None else links.unionByName(found)
-        connected = settled(connected_components(links))
-        members = (
-            members.where(F.col("members") > done + centres + 1)
-            .drop("component", "home")
-            .join(connected.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("component", F.coalesce("component", "id"))
-        )
-        mixed = members.groupBy("bucket").agg(F.min("component").alias("home"), F.max("component").alias("last")).where("home != last")
-        members = settled(members.join(settled(mixed.drop("last")), "bucket"))
-        if members.isEmpty():
-            return connected
-        done = done + centres if done else 1
-        centres *= 4
-        place = F.row_number().over(bucket.orderBy(F.xxhash64("bucket", "id"), "id"))
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("centre")).where("members > 1")
+    members = settled(rows.join(settled(shared), "bucket"))
+    links = _confirmed(members.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), sketches, texts)
+    connected = settled(connected_components(links))
+    labelled = members.where("members > 2").join(connected.withColumnRenamed("node", "id"), "id", "left")
+    labelled = settled(labelled.select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("home"), F.max("component").alias("last")).where("home != last")
+    unfinished = labelled.join(settled(mixed), "bucket").groupBy("id", "component").agg(F.max(F.col("component") != F.col("home")).alias("open"))
+    sets = settled(unfinished.join(sketches.select("id", "size"), "id"))
+    more = _confirmed(_rare_meetings(sets, texts), sketches, texts)
+    return connected_components(connected.where("node != component").toDF("a", "b").unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
