@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.storage import settled
+from ledgerline.llm.storage import only_ids, settled
 from ledgerline.llm.texts import map_batches, map_texts, slices
 from ledgerline.llm.word_hashes import WordHasher, mix
 
@@ -129,7 +129,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
     of_b = sketches.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
     likely = settled(map_batches(pairs.join(of_a, "a").join(of_b, "b"), _could_be_similar, pairs.schema))
     ids = settled(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    wanted = texts.join(ids, "id", "left_semi")
+    wanted = only_ids(texts, ids)
     both = likely.join(wanted.toDF("a", "text_a"), "a").join(wanted.toDF("b", "text_b"), "b")
     return settled(map_batches(both, _are_similar, pairs.schema))
 
@@ -148,7 +148,7 @@ def _rare_meetings(sets: DataFrame, texts: DataFrame) -> DataFrame:
     similar pair is missed. Of each pair one set is ``open``; it looks up the
     classes of sizes that could still match.
     """
-    wanted = texts.join(sets.select("id"), "id", "left_semi")
+    wanted = only_ids(texts, sets.select("id"))
     of_texts = map_texts(wanted, ["id"], "text", "shingles array<long>", lambda t: ([s.astype(np.int64) for s in shingle_sets(t)],))
     rows = settled(of_texts.select("id", F.explode("shingles").alias("shingle")))
     shared = settled(rows.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1"))

@@ -6,6 +6,11 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Bits of the map that tells which ids are wanted, and of each block of it.
+MAP_BITS = 1 << 26
+BLOCK_BITS = 1 << 15
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +38,19 @@ def settled(df: DataFrame) -> DataFrame:
     folder = f"{shared_folder(df.sparkSession)}/settled-{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose ``id`` is in ``ids``, a table of distinct ids.
+
+    A map of ``MAP_BITS`` hashed ids, 8 MB at most, goes to the rows first and
+    holds back most of the others, so their texts are not shuffled. The join
+    that follows decides; with very many ids it only has more to do.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(MAP_BITS))
+    block, bit = F.floor(slot / BLOCK_BITS).cast("int"), (slot % BLOCK_BITS).cast("int")
+    blocks = ids.groupBy(block.alias("map block")).agg(F.bitmap_construct_agg(bit.cast("long")).alias("map bits"))
+    byte = F.conv(F.hex(F.substring("map bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, bit % 8) == 1
+    likely = rows.join(F.broadcast(blocks), block == F.col("map block")).where(marked).select(*rows.columns)
+    return likely.join(ids, "id")  # a semi join would be moved before the map
