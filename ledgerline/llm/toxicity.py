@@ -112,7 +112,10 @@ def _telling_features(sample: DataFrame, toxic: int, clean: int) -> tuple[int, .
     def fit(hits: str, of: int) -> F.Column:
         n, rate = F.col(hits), (F.col("t") + F.col("c")) / (toxic + clean)
         own = n / of
-        part = lambda k, p, q: F.when(k > 0, k * F.log(p / q)).otherwise(0.0)
+
+        def part(k: F.Column, p: F.Column, q: F.Column) -> F.Column:
+            return F.when(k > 0, k * F.log(p / q)).otherwise(0.0)
+
         return part(n, own, rate) + part(of - n, 1 - own, 1 - rate)
 
     scored = counts.where("t + c >= 3").select("feature", (fit("t", toxic) + fit("c", clean)).alias("ratio"))
