@@ -1,18 +1,22 @@
 """Named jobs: each takes a Spark session and the folder of raw tables.
 
-A job returns a DataFrame (nothing is collected).  Jobs over the same folder
-in one session share one ``Warehouse``, so layers used by many jobs (history
-and the monthly fact) are computed once and kept with ``persist``.
+Jobs over the same folder in one session share one ``Warehouse``, so layers
+used by many jobs (history and the monthly fact) are computed once and kept.
+Call ``release`` when the raw tables were loaded again, or to free the space.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import integrity, metrics, quality, staging, validation
 from ledgerline.plans.warehouse import Warehouse
+from ledgerline.sources.folders import new_folder
 from ledgerline.sources.raw import read_raw_tables
 
+
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
 
 
@@ -24,124 +28,57 @@ def warehouse(spark: SparkSession, path: str) -> Warehouse:
     return _WAREHOUSES[key]
 
 
-def latest_raw_objects(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).latest_raw_objects
-
-
-def stg_customers(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).stg_customers
-
-
-def stg_products(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).stg_products
-
-
-def stg_prices(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).stg_prices
-
-
-def stg_subscriptions(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).stg_subscriptions
-
-
-def stg_events(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).stg_events
-
-
-def stg_invoices(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).stg_invoices
-
-
-def stg_charges(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).stg_charges
-
-
-def stg_refunds(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).stg_refunds
-
-
-def subscriptions_without_events(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).subscriptions_without_events
-
-
-def subscription_versions(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).subscription_versions
-
-
-def subscription_history(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).subscription_history
-
-
-def customer_month_spine(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).customer_month_spine
-
-
-def state_at_month_end(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).state_at_month_end
-
-
-def customer_months(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).customer_months
-
-
-def dim_customer(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).dim_customer
-
-
-def dim_plan(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).dim_plan
-
-
-def dim_date(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).dim_date
-
-
-def customer_mrr_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).customer_mrr_monthly
-
-
-def fct_invoices(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).fct_invoices
-
-
-def fct_payments(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).fct_payments
-
-
-def mrr_bridge(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).mrr_bridge
-
-
-def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).cohort_retention
-
-
-def plan_summary(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).plan_summary
-
-
-def churn_analysis(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).churn_analysis
-
-
-def customer_health(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).customer_health
-
-
-def metrics_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).metrics_monthly
+def release(spark: SparkSession, path: str) -> None:
+    """Forget what is kept of ``path``; the next job reads its raw tables anew."""
+    found = _WAREHOUSES.pop((spark.sparkContext.applicationId, path.rstrip("/")), None)
+    if found:
+        found.release()
+
+
+def _layer(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that returns one layer of the warehouse."""
+
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return getattr(warehouse(spark, path), name)
+
+    return job
+
+
+latest_raw_objects = _layer("latest_raw_objects")
+stg_customers = _layer("stg_customers")
+stg_products = _layer("stg_products")
+stg_prices = _layer("stg_prices")
+stg_subscriptions = _layer("stg_subscriptions")
+stg_events = _layer("stg_events")
+stg_invoices = _layer("stg_invoices")
+stg_charges = _layer("stg_charges")
+stg_refunds = _layer("stg_refunds")
+subscriptions_without_events = _layer("subscriptions_without_events")
+subscription_versions = _layer("subscription_versions")
+subscription_history = _layer("subscription_history")
+customer_month_spine = _layer("customer_month_spine")
+state_at_month_end = _layer("state_at_month_end")
+customer_months = _layer("customer_months")
+dim_customer = _layer("dim_customer")
+dim_plan = _layer("dim_plan")
+dim_date = _layer("dim_date")
+customer_mrr_monthly = _layer("customer_mrr_monthly")
+fct_invoices = _layer("fct_invoices")
+fct_payments = _layer("fct_payments")
+mrr_bridge = _layer("mrr_bridge")
+cohort_retention = _layer("cohort_retention")
+plan_summary = _layer("plan_summary")
+churn_analysis = _layer("churn_analysis")
+customer_health = _layer("customer_health")
+metrics_monthly = _layer("metrics_monthly")
 
 
 def metrics_last_n(spark: SparkSession, path: str, n: int = 12) -> DataFrame:
     return warehouse(spark, path).metrics_last_n(n)
 
 
-def metrics_by_plan(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).metrics_by_plan
-
-
-def metrics_by_movement(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).metrics_by_movement
+metrics_by_plan = _layer("metrics_by_plan")
+metrics_by_movement = _layer("metrics_by_movement")
 
 
 def metric_query(
@@ -155,56 +92,19 @@ def metric_query(
     return warehouse(spark, path).metric_query(metrics, dimensions, last_n)
 
 
-def approx_customer_counts(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).approx_customer_counts
-
-
-def report_kpis(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_kpis
-
-
-def report_movements(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_movements
-
-
-def report_rates(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_rates
-
-
-def report_cohort_heatmap(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_cohort_heatmap
-
-
-def report_retention_curve(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_retention_curve
-
-
-def report_plans_by_tier(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_plans_by_tier
-
-
-def report_interval_mix(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_interval_mix
-
-
-def report_latest_plans(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_latest_plans
-
-
-def report_churn_by_type(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_churn_by_type
-
-
-def report_churn_by_tier(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_churn_by_tier
-
-
-def report_at_risk(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_at_risk
-
-
-def report_at_risk_summary(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).report_at_risk_summary
+approx_customer_counts = _layer("approx_customer_counts")
+report_kpis = _layer("report_kpis")
+report_movements = _layer("report_movements")
+report_rates = _layer("report_rates")
+report_cohort_heatmap = _layer("report_cohort_heatmap")
+report_retention_curve = _layer("report_retention_curve")
+report_plans_by_tier = _layer("report_plans_by_tier")
+report_interval_mix = _layer("report_interval_mix")
+report_latest_plans = _layer("report_latest_plans")
+report_churn_by_type = _layer("report_churn_by_type")
+report_churn_by_tier = _layer("report_churn_by_tier")
+report_at_risk = _layer("report_at_risk")
+report_at_risk_summary = _layer("report_at_risk_summary")
 
 
 # data quality
@@ -301,7 +201,8 @@ def billing_periods(spark: SparkSession, path: str) -> DataFrame:
 
 
 def validate_raw(spark: SparkSession, path: str) -> DataFrame:
-    return validation.validate_raw(warehouse(spark, path).raw)
+    """Every broken rule; the failing lines stay in a new ``quarantine-*`` table of the shared folder."""
+    return validation.validate_raw(read_raw_tables(spark, path), new_folder(spark, "quarantine"))
 
 
 def metrics_by_quarter(spark: SparkSession, path: str) -> DataFrame:

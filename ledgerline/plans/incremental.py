@@ -38,7 +38,7 @@ def source_files(raw: dict[str, DataFrame]) -> DataFrame:
 
 def _touched_subscriptions(raw: dict[str, DataFrame], new_files: DataFrame) -> DataFrame:
     def ids(obj: str, path: str) -> DataFrame:
-        lines = raw[obj].join(F.broadcast(new_files), "source_file", "left_semi")
+        lines = raw[obj].join(new_files, "source_file", "left_semi")
         return lines.select(jstr(parse_payload("payload"), path).alias("subscription_id"))
 
     return ids("subscriptions", "$.id").unionByName(ids("events", "$.data.object.id")).distinct()

@@ -1,19 +1,20 @@
 """Record validation of raw billing objects, as one Spark job.
 
 Every non-blank line is parsed once and checked against its object's rules;
-the result has one row per (object, file, line, broken rule).  Failing lines
-can be written to a quarantine table with their rules, and strict mode
+failing lines go to a quarantine table with their rules, from which the
+result, one row per (object, file, line, broken rule), is read.  Strict mode
 raises when anything fails.  Unknown extra fields are always allowed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import jstr, non_blank, parse_payload
+from ledgerline.functions.json import is_json_object, jstr, non_blank, parse_payload
 from ledgerline.sources.raw import ID_PREFIX, OBJECT_LITERAL
 
 # Allowed values of the enumerated fields.
@@ -81,15 +82,17 @@ def _coupon_rules(coupon: Column) -> list[tuple[str, Column]]:
     ]
 
 
-def _discount_test(rule: str):
-    """Test of one coupon rule on a discount element (``coupon`` or ``source.coupon``)."""
+def _discount_rules(d: Column) -> dict[str, Column]:
+    """Broken rules of a discount that holds its coupon as ``coupon`` or ``source.coupon``."""
+    coupon = F.coalesce(
+        *[F.when(_present(d, path), F.try_variant_get(d, path, "variant")) for path in ("$.coupon", "$.source.coupon")]
+    )
+    rid = jstr(d, "$.id")
+    return {"id_prefix": coupon.isNotNull() & rid.isNotNull() & ~rid.startswith("di_"), **dict(_coupon_rules(coupon))}
 
-    def test(d: Column) -> Column:
-        coupon = F.coalesce(F.try_variant_get(d, "$.coupon", "variant"), F.try_variant_get(d, "$.source.coupon", "variant"))
-        broken = [b for r, b in _coupon_rules(coupon) if r == rule][0]
-        return F.coalesce(broken, F.lit(False))
 
-    return test
+def _discount_test(rule: str) -> Callable[[Column], Column]:
+    return lambda d: F.coalesce(_discount_rules(d)[rule], F.lit(False))
 
 
 def _array_any(arr: Column, test) -> Column:
@@ -122,13 +125,7 @@ def rules_for(obj: str, v: Column) -> list[tuple[str, Column]]:
         rules += [
             (
                 "id_prefix",
-                _array_any(items, lambda x: ~F.coalesce(jstr(x, "$.id").startswith("si_"), F.lit(False)))
-                | _array_any(
-                    discounts,
-                    lambda d: jstr(d, "$.id").isNotNull()
-                    & F.try_variant_get(d, "$.coupon", "variant").isNotNull()
-                    & ~F.coalesce(jstr(d, "$.id").startswith("di_"), F.lit(False)),
-                ),
+                _array_any(items, lambda x: ~F.coalesce(jstr(x, "$.id").startswith("si_"), F.lit(False))),
             ),
             ("item_quantity", _array_any(items, lambda x: F.try_variant_get(x, "$.quantity", "double") < 1)),
             (
@@ -147,16 +144,10 @@ def rules_for(obj: str, v: Column) -> list[tuple[str, Column]]:
                 F.coalesce(status == "trialing", F.lit(False)) & ~_present(v, "$.trial_end"),
             ),
         ]
-        coupons = [
-            F.try_variant_get(v, "$.discount.coupon", "variant"),
-        ]
-        coupon_rules: dict[str, Column] = {}
-        for c in coupons:
-            for rule, broken in _coupon_rules(c):
-                coupon_rules[rule] = coupon_rules.get(rule, F.lit(False)) | F.coalesce(broken, F.lit(False))
-        for rule in ("percent_off", "enum", "repeating_months"):
-            coupon_rules[rule] = coupon_rules[rule] | _array_any(discounts, _discount_test(rule))
-        rules += list(coupon_rules.items())
+        single = _discount_rules(F.try_variant_get(v, "$.discount", "variant"))
+        for rule, broken in single.items():
+            rules.append((rule, broken))
+            rules.append((rule, _array_any(discounts, _discount_test(rule))))
     # Merge rules that share a name.
     merged: dict[str, Column] = {}
     for rule, broken in rules:
@@ -164,52 +155,38 @@ def rules_for(obj: str, v: Column) -> list[tuple[str, Column]]:
     return list(merged.items())
 
 
-def violations(raw: DataFrame, obj: str) -> DataFrame:
-    """Violations of one raw table: object, source_file, line_no, record_id, rule."""
+def failing_lines(raw: DataFrame, obj: str) -> DataFrame:
+    """Lines of one raw table that break a rule: object, source_file, line_no, payload, record_id, rules."""
     v = F.col("v")
-    lines = raw.filter(non_blank("payload")).select(
-        "source_file", "line_no", parse_payload("payload").alias("v"), F.ltrim("payload").startswith("{").alias("_obj")
+    lines = raw.filter(non_blank("payload")).select("source_file", "line_no", "payload", parse_payload("payload").alias("v"))
+    broken = F.array_compact(F.array(*[F.when(b, F.lit(r)) for r, b in rules_for(obj, v)]))
+    parsed_object = is_json_object("payload", v)
+    return (
+        lines.select(
+            F.lit(obj).alias("object"),
+            "source_file",
+            "line_no",
+            "payload",
+            F.when(parsed_object, jstr(v, "$.id")).alias("record_id"),
+            F.when(parsed_object, broken).otherwise(F.array(F.lit("unparseable"))).alias("rules"),
+        )
+        .filter(F.size("rules") > 0)
+        .distinct()
     )
-    checks = rules_for(obj, v)
-    broken = F.array_compact(F.array(*[F.when(b, F.lit(r)) for r, b in checks]))
-    parsed_object = v.isNotNull() & F.col("_obj")
-    rules = F.when(parsed_object, broken).otherwise(F.array(F.lit("unparseable")))
-    out = lines.select(
-        F.lit(obj).alias("object"),
-        "source_file",
-        "line_no",
-        F.when(parsed_object, jstr(v, "$.id")).alias("record_id"),
-        F.explode(rules).alias("rule"),
-    )
-    return out.distinct()
 
 
-def validate_raw(raw_tables: dict[str, DataFrame], strict: bool = False) -> DataFrame:
-    """Violations of every raw table; with ``strict`` raise when there is any."""
-    parts = [violations(raw, obj) for obj, raw in raw_tables.items()]
-    out = reduce(lambda a, b: a.unionByName(b), parts)
+def validate_raw(raw_tables: dict[str, DataFrame], quarantine: str, strict: bool = False) -> DataFrame:
+    """Check every raw table: object, source_file, line_no, record_id, rule.
+
+    Failing lines are written to ``quarantine``, a new parquet table
+    partitioned by object. Lines loaded twice count once. With ``strict`` any
+    failing line raises an error, after the table is written.
+    """
+    failing = reduce(lambda a, b: a.unionByName(b), [failing_lines(raw, obj) for obj, raw in raw_tables.items()])
+    failing.write.partitionBy("object").parquet(quarantine)
+    kept = failing.sparkSession.read.schema(failing.schema).parquet(quarantine)
     if strict:
-        first = out.limit(1).collect()
+        first = kept.drop("payload").first()
         if first:
-            raise ValueError(f"raw records fail validation, first: {first[0].asDict()}")
-    return out
-
-
-def quarantine(raw_tables: dict[str, DataFrame], found: DataFrame) -> DataFrame:
-    """Failing lines with their rules: object, source_file, line_no, payload, rules."""
-    rules = found.groupBy("object", "source_file", "line_no").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-    lines = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            raw.select(F.lit(obj).alias("object"), "source_file", "line_no", "payload").dropDuplicates(
-                ["source_file", "line_no"]
-            )
-            for obj, raw in raw_tables.items()
-        ],
-    )
-    return lines.join(rules, ["object", "source_file", "line_no"], "inner")
-
-
-def write_quarantine(raw_tables: dict[str, DataFrame], found: DataFrame, path: str) -> None:
-    """Replace the quarantine table at ``path`` (parquet, partitioned by object)."""
-    quarantine(raw_tables, found).write.mode("overwrite").partitionBy("object").parquet(path)
+            raise ValueError(f"raw records fail validation, first: {first.asDict()}")
+    return kept.select("object", "source_file", "line_no", "record_id", F.explode("rules").alias("rule")).distinct()

@@ -5,7 +5,7 @@ DataFrame, so all consumers of a layer share one logical plan.  With
 ``persist`` the layers read by many consumers (the staging tables, which
 hold the parsed JSON, subscription history and the monthly revenue fact) are
 kept, so a session that asks many questions parses every raw line and
-builds the history once.
+builds the history once.  ``release`` gives that space back.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.raw = raw
         self._persist = persist
+        self._kept: list[DataFrame] = []
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str, persist: bool = False) -> Warehouse:
@@ -38,7 +39,14 @@ class Warehouse:
         return cls(spark, read_raw_tables(spark, path), persist=persist)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+        if self._persist:
+            self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def release(self) -> None:
+        """Drop the kept layers; the warehouse must not be used afterwards."""
+        while self._kept:
+            self._kept.pop().unpersist()
 
     # staging
     @cached_property

@@ -17,8 +17,8 @@ import pandas as pd
 import pytest
 
 from ledgerline import jobs
-from ledgerline.plans import quality
-from ledgerline.sources.raw import RAW_OBJECTS
+from ledgerline.plans import quality, validation
+from ledgerline.sources.raw import RAW_OBJECTS, read_raw_tables
 from tests.conftest import data_dir
 
 FOLDERS = ["sf0.001", "odd"]
@@ -307,18 +307,16 @@ def test_validate_raw_flags_unparseable_lines_and_wrong_object_literals(spark, f
     assert not unparseable & {(r.object, r.source_file, int(r.line_no)) for r in others.itertuples(index=False)}
 
 
-def test_validate_raw_quarantine_holds_each_failing_line_once_with_its_rules(spark, folder):
-    from ledgerline.plans import validation
-
-    w = jobs.warehouse(spark, folder)
-    found = validation.validate_raw(w.raw)
+def test_validate_raw_quarantine_holds_each_failing_line_once_with_its_rules(spark, folder, scratch_dir):
+    raw = read_raw_tables(spark, folder)
+    found = validation.validate_raw(raw, f"{scratch_dir}/quarantine")
     expected = defaultdict(set)
     for r in found.toPandas().itertuples(index=False):
         expected[(r.object, r.source_file, int(r.line_no))].add(r.rule)
-    kept = validation.quarantine(w.raw, found).toPandas()
-    assert len(kept) == len(expected)
+    kept = spark.read.parquet(f"{scratch_dir}/quarantine").toPandas()
+    assert len(kept) == len(expected) > 0
     for r in kept.itertuples(index=False):
         assert set(r.rules) == expected[(r.object, r.source_file, int(r.line_no))]
-    if expected:
-        with pytest.raises(ValueError):
-            validation.validate_raw(w.raw, strict=True)
+        assert r.payload
+    with pytest.raises(ValueError):
+        validation.validate_raw(raw, f"{scratch_dir}/strict", strict=True)
