@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +22,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements that an opening tag of the same kind ends.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+#: Elements that are a part of an article, however long; those inside them are too.
+PARTS = frozenset("address blockquote details dl figure h1 h2 h3 h4 h5 h6 ol pre table ul".split())
+#: Tags and roles of the elements that are made to hold articles.
+HOLDERS = frozenset(("article", "main"))
 #: Words in a class, id or role that mark menus, notices, adverts and reader comments.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disclaimer|disqus|footer|gdpr|"
@@ -34,9 +39,10 @@ SPACE = re.compile(r"\s+")
 
 @dataclass
 class Line:
-    """Text between two block tags, the tags met in it, and the elements around it."""
+    """Text between two block tags, the tags met in it, and the elements around it that can hold an article."""
 
     path: tuple[int, ...]
+    title: bool = False
     parts: list[str] = field(default_factory=list)
     tags: int = 1
 
@@ -48,6 +54,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []
         self.numbers = 0
+        self.holders: set[int] = set()
         self.lines = [Line(())]
 
     def _skips(self) -> bool:
@@ -56,7 +63,9 @@ class Lines(HTMLParser):
     def _break(self) -> None:
         if self.lines[-1].parts:
             self.lines.append(Line(()))
-        self.lines[-1].path = tuple(n for name, n, _ in self.open if name not in SELF_CLOSING and name not in INLINE)
+        around = takewhile(lambda element: element[0] not in PARTS, self.open)
+        self.lines[-1].path = tuple(n for name, n, _ in around if name not in SELF_CLOSING and name not in INLINE)
+        self.lines[-1].title = any(name == "h1" for name, _, _ in self.open)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE or tag == "br":
@@ -77,6 +86,8 @@ class Lines(HTMLParser):
         found = dict(attrs)
         marked = "hidden" in found or any(MARKS.search(found.get(k) or "") for k in ("class", "id", "role"))
         self.numbers += 1
+        if tag in HOLDERS or found.get("role") in HOLDERS:
+            self.holders.add(self.numbers)
         self.open.append((tag, self.numbers, self._skips() or tag in SKIPPED or (marked and tag not in ("html", "body", "article", "main"))))
         if tag not in INLINE:
             self._break()
@@ -109,10 +120,12 @@ def _threshold(values: np.ndarray) -> float:
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, one to a line.
 
-    Each line's ratio of text to tags is smoothed with a Gaussian, and a
-    threshold between the two clusters of ratios selects the dense lines. They
-    vote with their lengths for the element that holds them; lines
-    of that element are the article, short ones too.
+    The logarithm of each line's ratio of text to tags is smoothed with a
+    Gaussian, and a threshold between the two clusters selects the dense lines.
+    The innermost element around all of them is the article, with its short
+    lines too. Where most dense text is in elements made to hold articles, only
+    that text counts, and such an element is taken whole. Main headings stay
+    wherever they are.
     """
     parser = Lines()
     parser.feed(html)
@@ -121,20 +134,20 @@ def main_text(html: str) -> str:
     lines = [(text, line) for text, line in lines if text]
     if not lines:
         return ""
-    ratios = np.array([len(text) / line.tags for text, line in lines])
+    ratios = np.log([len(text) / line.tags for text, line in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
     weight = np.convolve(np.ones(len(ratios)), kernel)[3:-3]
     smooth = np.convolve(ratios, kernel)[3:-3] / weight
-    dense = np.flatnonzero(smooth >= _threshold(smooth))
-    votes: dict[tuple[int, ...], int] = {}
-    for i in dense:
-        text, line = lines[i]
-        for depth in range(len(line.path) + 1):
-            votes[line.path[:depth]] = votes.get(line.path[:depth], 0) + len(text)
-    # The innermost element that holds most of the dense text.
-    region = max((p for p, n in votes.items() if 2 * n > votes[()]), key=len)
-    return "\n".join(text for text, line in lines if line.path[: len(region)] == region)
+    dense = [lines[i] for i in np.flatnonzero(smooth >= _threshold(smooth))]
+    held = [(text, line) for text, line in dense if not parser.holders.isdisjoint(line.path)]
+    if 2 * sum(len(text) for text, _ in held) > sum(len(text) for text, _ in dense):
+        dense = held
+    paths = [line.path for _, line in dense]
+    first, last = min(paths), max(paths)
+    region = first[: next((i for i, (a, b) in enumerate(zip(first, last, strict=False)) if a != b), len(first))]
+    region = region[: next((i for i, n in enumerate(region, 1) if n in parser.holders), len(region))]
+    return "\n".join(text for text, line in lines if line.title or line.path[: len(region)] == region)
 
 
 def extract_text(pages: DataFrame, keys: tuple[str, ...] = ("page_id", "url"), html: str = "html") -> DataFrame:
