@@ -2,8 +2,8 @@
 
 Byte-pair encoding merges the neighbours whose merged piece scores best, until
 none are left. With dropout a keyed hash skips some merges, so the same word
-gets other pieces in other texts or with another seed. All words of a batch are
-merged side by side in arrays.
+gets other pieces at other places, in other texts or with another seed. Many
+words are merged side by side in arrays.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from ledgerline.llm.word_hashes import SpanHasher, mix
 MODEL_FILE = "piece_bpe_32k.model"
 #: Share of merges that are skipped.
 DROPOUT = 0.1
-#: A text gets one of so many ways to segment its words.
-VARIANTS = 4
 #: Longer words are merged one by one with a heap.
 LONG_WORD = 64
+#: Characters of words that are merged side by side.
+SIDE_BY_SIDE = 1 << 18
 
 SPACE = "\u2581"
 NONE = np.int64(1 << 62)
@@ -217,17 +217,22 @@ def encode(texts: list[str], model: Pieces, dropout: float = DROPOUT, seed: int
     starts = np.flatnonzero(begins)
     stops = np.append(starts[1:], len(points))
     hashed = SpanHasher(mix(points.astype(np.uint64) + np.uint64(1)))
-    variant = mix(hashed((ends - sizes)[filled], ends[filled]) ^ np.uint64(seed)) % np.uint64(VARIANTS) if dropout else np.zeros(len(filled), np.uint64)
     text_of = np.searchsorted(ends[filled], starts, side="right")
-    keys = mix(hashed(starts, stops) ^ mix(variant[text_of] + np.uint64(seed * VARIANTS + 1)))
-    words, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    if dropout:
+        # Every word draws its own merges, by its text and its place there.
+        own_text = mix(hashed((ends - sizes)[filled], ends[filled]) ^ mix(np.array([seed + 1], np.uint64)))
+        words = mix(own_text[text_of] + (starts - (ends - sizes)[filled][text_of]).astype(np.uint64))
+        first = which = np.arange(len(words))
+    else:
+        words, first, which = np.unique(hashed(starts, stops), return_index=True, return_inverse=True)
     lengths = (stops - starts)[first]
     short = np.flatnonzero(lengths <= LONG_WORD)
     order = np.concatenate([short, np.flatnonzero(lengths > LONG_WORD)])
     new_place = np.empty(len(order), np.int64)
     new_place[order] = np.arange(len(order))
-    own = _spread(symbols, stops - starts, first[short])
-    made, counts = merge_all(own, lengths[short], words[short], model, dropout)
+    parts = np.split(short, np.flatnonzero(np.diff(np.cumsum(lengths[short]) // SIDE_BY_SIDE)) + 1)
+    merged = [merge_all(_spread(symbols, stops - starts, first[p]), lengths[p], words[p], model, dropout) for p in parts]
+    made, counts = (np.concatenate(x) for x in zip(*merged, strict=True))
     long = [np.array(merge_one(symbols[starts[first[i]] : stops[first[i]]], int(words[i]), model, dropout), np.int32) for i in order[len(short) :]]
     made, counts = np.concatenate([made, *long]), np.concatenate([counts, [len(x) for x in long]]).astype(np.int64)
     made, widths = _as_bytes(made, model)
