@@ -17,6 +17,9 @@ from ledgerline.llm.sentence_pieces import encode_documents
 from ledgerline.llm.storage import settled, shared_folder
 from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
 
+#: Documents that share this part of their shingles, in hundredths, are near-duplicates.
+SIMILARITY = 80
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` with all their columns, without the ids in the one column of ``rejected``.
@@ -41,7 +44,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of similar ones."""
-    return _without(docs, near_duplicates(docs).where("id != component_id").select("id"))
+    return _without(docs, near_duplicates(docs, similarity=SIMILARITY).where("id != component_id").select("id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,15 +16,14 @@ from ledgerline.llm.texts import map_batches, map_texts, slices
 from ledgerline.llm.word_hashes import WordHasher, mix
 
 SHINGLE_WORDS = 5
-#: Documents are linked if their sets share this part of their union, in hundredths.
+#: Documents are linked if their sets share this part of their union, in hundredths, unless the caller names another.
 SIMILARITY = 85
 #: Buckets of a sketch, as a power of two, and bits of the mantissa kept in each.
 BUCKET_BITS = 7
 MANTISSA_BITS = 10
-#: A pair of sets at SIMILARITY misses all bands with a chance of 4 in 10 million.
-BANDS = 25
-BAND_BUCKETS = 5
-#: Standard deviations below SIMILARITY at which an estimate rules a pair out.
+#: A pair of sets that are just similar enough misses all bands with at most this chance.
+BANDS_MISS = 1e-6
+#: Standard deviations below the wanted similarity at which an estimate rules a pair out.
 MARGIN = 4.0
 #: Classes of set sizes for each factor of e.
 SIZE_CLASSES = 25
@@ -68,20 +67,27 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     return np.where(filled, (zeros << np.uint64(MANTISSA_BITS)) | mantissa, 0).astype(np.uint16)
 
 
-def _bands(sketches: np.ndarray) -> np.ndarray:
+def band_shape(similarity: int) -> tuple[int, int]:
+    """The number of bands and the buckets in each: the widest bands that miss no more than ``BANDS_MISS``."""
+    shapes = [((1 << BUCKET_BITS) // width, width) for width in range(1, 1 + (1 << BUCKET_BITS))]
+    return max((s for s in shapes if (1 - (similarity / 100) ** s[1]) ** s[0] <= BANDS_MISS), key=lambda s: s[1])
+
+
+def _bands(sketches: np.ndarray, similarity: int) -> np.ndarray:
     """A hash of each band's registers; 0 for a band of empty buckets."""
-    parts = sketches[:, : BANDS * BAND_BUCKETS].reshape(-1, BANDS, BAND_BUCKETS).astype(np.uint64)
-    sums = np.arange(1, BANDS + 1, dtype=np.uint64) * np.ones((len(parts), 1), np.uint64)
-    for k in range(BAND_BUCKETS):
+    bands, width = band_shape(similarity)
+    parts = sketches[:, : bands * width].reshape(-1, bands, width).astype(np.uint64)
+    sums = np.arange(1, bands + 1, dtype=np.uint64) * np.ones((len(parts), 1), np.uint64)
+    for k in range(width):
         sums = mix(sums ^ parts[:, :, k])
     return np.where(parts.any(axis=2), sums, 0)
 
 
-def _sketches(texts: list[str]) -> tuple[list, ...]:
+def _sketches(texts: list[str], similarity: int) -> tuple[list, ...]:
     sets = list(shingle_sets(texts))
     sketches = registers(sets)
     keys = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).astype(np.int64)
-    bands = [[b for b in row if b] for row in _bands(sketches).astype(np.int64).tolist()]
+    bands = [[b for b in row if b] for row in _bands(sketches, similarity).astype(np.int64).tolist()]
     return [len(s) for s in sets], keys[:, 0], keys[:, 1], [s.tobytes() for s in sketches], bands
 
 
@@ -100,8 +106,8 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return np.clip((equal - chance) / (1 - chance), 0, 1), used
 
 
-def _could_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    share = SIMILARITY / 100
+def _could_be_similar(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
+    share = similarity / 100
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -109,36 +115,36 @@ def _could_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         size_a, size_b = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
         guess, used = estimated_similarity(a, b, size_a, size_b)
         fits = guess >= share - MARGIN * np.sqrt(share * (1 - share) / np.maximum(used, 1))
-        fits &= 100 * np.minimum(size_a, size_b) >= SIMILARITY * np.maximum(size_a, size_b)
+        fits &= 100 * np.minimum(size_a, size_b) >= similarity * np.maximum(size_a, size_b)
         yield pa.RecordBatch.from_pandas(batch.select(["a", "b"]).to_pandas()[fits], preserve_index=False)
 
 
-def _are_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _are_similar(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     for part in (p for b in batches for p in slices(b, "text_a", "text_b")):
         similar = []
         sets = (shingle_sets(part.column(c).to_pylist()) for c in ("text_a", "text_b"))
         for a, b in zip(*sets, strict=True):
             shared = len(np.intersect1d(a, b, assume_unique=True))
-            similar.append(100 * shared >= SIMILARITY * (len(a) + len(b) - shared))
+            similar.append(100 * shared >= similarity * (len(a) + len(b) - shared))
         yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole shingle sets are similar."""
     of_a = sketches.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("sketch_a"))
     of_b = sketches.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
-    likely = settled(map_batches(pairs.join(of_a, "a").join(of_b, "b"), _could_be_similar, pairs.schema))
+    likely = settled(map_batches(pairs.join(of_a, "a").join(of_b, "b"), lambda batches: _could_be_similar(batches, similarity), pairs.schema))
     ids = settled(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     wanted = only_ids(texts, ids)
     both = likely.join(wanted.toDF("a", "text_a"), "a").join(wanted.toDF("b", "text_b"), "b")
-    return settled(map_batches(both, _are_similar, pairs.schema))
+    return settled(map_batches(both, lambda batches: _are_similar(batches, similarity), pairs.schema))
 
 
 def _size_class(size: Column) -> Column:
     return F.floor(F.log(size.cast("double")) * SIZE_CLASSES)
 
 
-def _rare_meetings(sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _rare_meetings(sets: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """Pairs (a, b) of ``sets`` in different components that may be similar, by their rarest shingles.
 
     All sets are read from their rarest shingle to their commonest. Where two
@@ -154,18 +160,18 @@ def _rare_meetings(sets: DataFrame, texts: DataFrame) -> DataFrame:
     shared = settled(rows.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1"))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("owners"), "shingle")
     placed = rows.join(shared, "shingle").select("id", "shingle", F.dense_rank().over(commonest_first).alias("left"))
-    early = settled(placed.join(sets, "id").where(F.col("left") * 100 >= F.col("size") * SIMILARITY))
+    early = settled(placed.join(sets, "id").where(F.col("left") * 100 >= F.col("size") * similarity))
     size, left = F.col("size"), F.col("left")
-    smallest = F.ceil(size * SIMILARITY / 100)
-    largest = F.greatest(smallest, F.floor(left * (100 + SIMILARITY) / SIMILARITY) - size)
+    smallest = F.ceil(size * similarity / 100)
+    largest = F.greatest(smallest, F.floor(left * (100 + similarity) / similarity) - size)
     seeking = early.where("open").withColumn("class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
     others = early.select("shingle", _size_class(size).alias("class"), *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "left", "component")])
-    enough = F.least("left", "other_left") * (100 + SIMILARITY) >= (size + F.col("other_size")) * SIMILARITY
+    enough = F.least("left", "other_left") * (100 + similarity) >= (size + F.col("other_size")) * similarity
     met = seeking.join(others, ["shingle", "class"]).where(enough & (F.col("component") != F.col("other_component")))
     return met.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
 
 
-def _links(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(sketches: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """``node, component`` of all sets that have a similar one.
 
     Sets that share a band lie in one bucket. Each bucket compares its members
@@ -177,23 +183,23 @@ def _links(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     rows = sketches.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("centre")).where("members > 1")
     members = settled(rows.join(settled(shared), "bucket"))
-    links = _confirmed(members.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), sketches, texts)
+    links = _confirmed(members.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), sketches, texts, similarity)
     connected = settled(connected_components(links))
     labelled = members.where("members > 2").join(connected.withColumnRenamed("node", "id"), "id", "left")
     labelled = settled(labelled.select("bucket", "id", F.coalesce("component", "id").alias("component")))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("home"), F.max("component").alias("last")).where("home != last")
     unfinished = labelled.join(settled(mixed), "bucket").groupBy("id", "component").agg(F.max(F.col("component") != F.col("home")).alias("open"))
     sets = settled(unfinished.join(sketches.select("id", "size"), "id"))
-    more = _confirmed(_rare_meetings(sets, texts), sketches, texts)
+    more = _confirmed(_rare_meetings(sets, texts, similarity), sketches, texts, similarity)
     return connected_components(connected.where("node != component").toDF("a", "b").unionByName(more))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """``id, n_shingles, component_id`` for every row of ``docs``.
 
     A document's set holds its distinct runs of five words; words lie between
     white space, and A-Z count as a-z. Documents whose sets share at least
-    ``SIMILARITY`` hundredths of their union are linked, and ``component_id``
+    ``similarity`` hundredths of their union are linked, and ``component_id``
     is the smallest id that links reach. A text of one to four words is one
     shingle. A null or empty text has none and is linked with nothing.
 
@@ -205,11 +211,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     schema = "size long, key_a long, key_b long, sketch binary, bands array<long>"
-    measured = settled(map_texts(texts, ["id"], "text", schema, _sketches))
+    measured = settled(map_texts(texts, ["id"], "text", schema, lambda t: _sketches(t, similarity)))
     filled = measured.where("size > 0 AND id IS NOT NULL")
     classes = settled(filled.groupBy("key_a", "key_b").agg(F.min("id").alias("class")))
     sketches = settled(filled.join(classes, (filled["id"] == classes["class"]), "left_semi").dropDuplicates(["id"]).select("id", "size", "sketch", "bands"))
-    connected = _links(sketches, texts).select(F.col("node").alias("class"), "component")
+    connected = _links(sketches, texts, similarity).select(F.col("node").alias("class"), "component")
     labelled = settled(classes.join(connected, "class", "left"))
     return measured.join(labelled, ["key_a", "key_b"], "left").select(
         "id",
