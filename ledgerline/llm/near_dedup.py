@@ -24,7 +24,8 @@ MANTISSA_BITS = 10
 #: A pair of sets that are just similar enough misses all bands with at most this chance.
 BANDS_MISS = 1e-6
 #: Standard deviations below the wanted similarity at which an estimate rules a pair out.
-MARGIN = 4.0
+#: At 80 and 85 hundredths that loses no more pairs than the bands do, whatever the sizes of the sets.
+MARGIN = 6.5
 #: Classes of set sizes for each factor of e.
 SIZE_CLASSES = 25
 
@@ -151,7 +152,7 @@ def _rare_meetings(sets: DataFrame, texts: DataFrame, similarity: int) -> DataFr
     sets first meet, ``left`` tells how many shingles each still has, and they
     cannot share more. So they must meet early, while both have enough left to
     be similar. Near copies of one text do so only in what few of them have. No
-    similar pair is missed. Of each pair one set is ``open``; it looks up the
+    similar pair fails to meet. Of each pair one set is ``open``; it looks up the
     classes of sizes that could still match.
     """
     wanted = only_ids(texts, sets.select("id"))
@@ -205,7 +206,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Documents with equal sets are one class, and only its smallest id is
     compared with others. Sketches of these propose pairs, and their estimated
-    similarity rules out most wrong ones; whole sets decide about the rest.
+    similarity rules out most wrong ones; whole sets decide about the rest. A
+    pair at just 85 hundredths is lost by either with a chance below 1 in a
+    million, and one at just 80 with less than that.
     Repeated rows with one id get equal results. Rows without an id, and those
     of an empty table, are compared with nothing.
     """
