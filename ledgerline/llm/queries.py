@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from ledgerline.llm.chat_format import pack_conversations, unpack_conversations
 from ledgerline.llm.decontamination import contamination
 from ledgerline.llm.exact_dedup import exact_copies
+from ledgerline.llm.filter_audit import coalition_counts, failures, step_counts
 from ledgerline.llm.html_text import extract_text
 from ledgerline.llm.language_id import identify_languages, learn_languages
 from ledgerline.llm.near_dedup import near_duplicates
+from ledgerline.llm.repeated_passages import without_repeats
 from ledgerline.llm.secrets import RULES, find_secrets
 from ledgerline.llm.sentence_pieces import encode_documents
 from ledgerline.llm.shards import assign_shards, rendezvous
+from ledgerline.llm.source_divergence import source_divergence
+from ledgerline.llm.storage import settled
 from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
 
 SHARDS = 40
@@ -125,3 +129,31 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, with some merges dropped, and whether they decode to its text."""
     return encode_documents(read(spark, sf_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each source's vocabulary differs from the other sources of its language."""
+    return source_divergence(read(spark, sf_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes from each language's documents, at every step of every order."""
+    carried = {"part": F.coalesce(F.col("lang"), F.lit(""))}
+    labels = read(spark, sf_dir, "labels").select(F.col("doc_id").alias("id"), "quality", "toxic")
+    rows = failures(read(spark, sf_dir, "documents"), carried=carried).join(labels, "id", "left")
+    counts = {"all rows": F.lit(True), "good rows": F.col("quality") == 1, "toxic rows": F.col("toxic") == 1}
+    tabulated = settled(coalition_counts(rows, "part", counts))
+    return step_counts(tabulated, "part", "all rows", {"good_lost": "good rows", "toxic_lost": "toxic rows"})
+
+
+def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes of each document stand elsewhere too, and the digest of the others."""
+    found = without_repeats(read(spark, sf_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
