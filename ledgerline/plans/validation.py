@@ -55,7 +55,7 @@ NON_NEGATIVE = {
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def _is_integer(v: Column, path: str) -> Column:
+def is_integer(v: Column, path: str) -> Column:
     kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
     return F.coalesce(kind.isin(*INTEGER_TYPES), F.lit(False))
 
@@ -107,7 +107,7 @@ def rules_for(obj: str, v: Column) -> list[tuple[str, Column]]:
         ("id_prefix", ~F.coalesce(rid.startswith(ID_PREFIX[obj]), F.lit(False))),
         ("object_literal", literal.isNotNull() & (literal != OBJECT_LITERAL[obj])),
     ]
-    required = [~_is_integer(v, f"$.{f}") for f in REQUIRED_INTEGERS[obj]]
+    required = [~is_integer(v, f"$.{f}") for f in REQUIRED_INTEGERS[obj]]
     rules.append(("required_integer", reduce(lambda a, b: a | b, required)))
     negative = [F.try_variant_get(v, f"$.{f}", "double") < 0 for f in NON_NEGATIVE.get(obj, ())]
     if negative:
@@ -155,20 +155,27 @@ def rules_for(obj: str, v: Column) -> list[tuple[str, Column]]:
     return list(merged.items())
 
 
+def broken_rules(obj: str, payload: str, v: Column) -> Column:
+    """Names of the rules that a line of one raw table breaks; ``v`` is its parsed value.
+
+    A line that holds no JSON object breaks the one rule ``unparseable``.
+    """
+    broken = F.array_compact(F.array(*[F.when(b, F.lit(r)) for r, b in rules_for(obj, v)]))
+    return F.when(is_json_object(payload, v), broken).otherwise(F.array(F.lit("unparseable")))
+
+
 def failing_lines(raw: DataFrame, obj: str) -> DataFrame:
     """Lines of one raw table that break a rule: object, source_file, line_no, payload, record_id, rules."""
     v = F.col("v")
     lines = raw.filter(non_blank("payload")).select("source_file", "line_no", "payload", parse_payload("payload").alias("v"))
-    broken = F.array_compact(F.array(*[F.when(b, F.lit(r)) for r, b in rules_for(obj, v)]))
-    parsed_object = is_json_object("payload", v)
     return (
         lines.select(
             F.lit(obj).alias("object"),
             "source_file",
             "line_no",
             "payload",
-            F.when(parsed_object, jstr(v, "$.id")).alias("record_id"),
-            F.when(parsed_object, broken).otherwise(F.array(F.lit("unparseable"))).alias("rules"),
+            F.when(is_json_object("payload", v), jstr(v, "$.id")).alias("record_id"),
+            broken_rules(obj, "payload", v).alias("rules"),
         )
         .filter(F.size("rules") > 0)
         .distinct()

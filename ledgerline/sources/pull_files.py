@@ -74,11 +74,20 @@ def with_source_file(lines: DataFrame) -> DataFrame:
     )
 
 
+def list_pull_files(spark: SparkSession, raw_dir: str) -> list[str]:
+    """Paths of the pull files of all objects."""
+    return _hadoop_glob(spark, object_glob(raw_dir, "*"))
+
+
+def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of the given pull files: object, payload, source_file, line_no."""
+    numbered = with_source_file(number_lines(scan_text(spark.read.text(paths))))
+    return numbered.select("object", "payload", "source_file", "line_no")
+
+
 def read_pull_files(spark: SparkSession, raw_dir: str, obj: str) -> DataFrame:
     """Every line of one object's pull files: payload, source_file, line_no."""
-    lines = scan_text(spark.read.text(object_glob(raw_dir, obj)))
-    numbered = with_source_file(number_lines(lines))
-    return numbered.select("payload", "source_file", "line_no")
+    return read_files(spark, object_glob(raw_dir, obj)).drop("object")
 
 
 def load_time():
@@ -113,8 +122,3 @@ def raw_row_counts(spark: SparkSession, raw_tables_dir: str) -> DataFrame:
         for obj in RAW_OBJECTS
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def write_jsonl(df: DataFrame, path: str) -> None:
-    """Write rows as JSON Lines (one compact object per line), replacing ``path``."""
-    df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("overwrite").text(path)

@@ -1,25 +1,31 @@
-"""Incremental pull: take objects created after each object's cursor.
-
-Per object, a line is taken when its integer ``created`` is greater than the
-cursor at the time its file arrives, and the cursor then becomes the largest
-``created`` taken.  Within a micro-batch files are handled in name order
-(names sort by pull time).  Because a line not taken never exceeds the
-cursor, the cursor before a file equals the larger of the saved cursor and
-the largest ``created`` of all earlier files: a running maximum over a
-per-file aggregate, so the rule is evaluated without a sequential loop.
-Events are limited to subscription created, updated and deleted.
+"""Incremental pull: append what was created after each object's cursor.
+
+Pull files are read in the order of their names. Of each object, a record is
+new when its integer ``created`` is greater than the cursor as it stood before
+its file, and the cursor then becomes the greatest ``created`` appended. With
+validation, new records that break a rule go to a quarantine table instead and
+never move the cursor, and so do lines that hold no record at all.
+
+A record that is not new never exceeds the cursor. So the cursor before a file
+is the greatest ``created`` of all valid records in earlier files: a running
+maximum over one row per file, without a loop over files. Events are limited to
+subscriptions created, updated and deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import cached_property
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import jlong, jstr, parse_payload
-from ledgerline.sources.pull_files import load_time
-from ledgerline.plans.validation import INTEGER_TYPES
+from ledgerline.functions.json import is_json_object, jlong, jstr, non_blank, parse_payload
+from ledgerline.plans.validation import broken_rules, is_integer
+from ledgerline.sources.pull_files import list_pull_files, load_time, read_files
 from ledgerline.sources.raw import RAW_OBJECTS
-from ledgerline.streaming.files import Generations, kept_batch_lines, pull_file_stream, run_until_caught_up
+from ledgerline.streaming.files import Generations
+from ledgerline.streaming.named_files import named_file_stream
 
 # Event types an incremental pull asks for.
 PULLED_EVENT_TYPES = (
@@ -27,115 +33,155 @@ PULLED_EVENT_TYPES = (
     "customer.subscription.updated",
     "customer.subscription.deleted",
 )
+#: Files that a batch reads at most.
+MAX_FILES = 2_000
+
 
+def records(lines: DataFrame, rules: Column) -> DataFrame:
+    """``lines`` of the pulled kinds with ``created``, null unless an integer, and the ``rules`` they break.
 
-def candidates(lines: DataFrame) -> DataFrame:
-    """Parsed lines with an integer ``created``; events of the pulled types only."""
+    ``rules`` is an expression over the columns ``object``, ``payload`` and ``v``, the parsed payload.
+    """
     v = F.col("v")
-    parsed = lines.select("object", "payload", "source_file", "line_no", parse_payload("payload").alias("v"))
-    kind = F.schema_of_variant(F.try_variant_get(v, "$.created", "variant"))
-    typed = parsed.select(
-        "object",
-        "payload",
-        "source_file",
-        "line_no",
-        jlong(v, "$.created").alias("created"),
-        F.coalesce(kind.isin(*INTEGER_TYPES), F.lit(False)).alias("_int"),
-        jstr(v, "$.type").alias("_type"),
-    )
-    wanted = (F.col("object") != "events") | F.col("_type").isin(*PULLED_EVENT_TYPES)
-    return typed.filter(F.col("_int") & wanted).drop("_int", "_type")
-
-
-def take(lines: DataFrame, cursors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(taken lines, new cursors) for one batch given cursors (object, cursor)."""
-    cand = candidates(lines)
-    per_file = cand.groupBy("object", "source_file").agg(F.max("created").alias("_file_max"))
-    w = Window.partitionBy("object").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    per_file = per_file.withColumn("_earlier", F.max("_file_max").over(w)).join(F.broadcast(cursors), "object", "left")
-    per_file = per_file.withColumn("_cursor_at", F.greatest(F.col("cursor"), F.coalesce("_earlier", "cursor")))
-    taken = cand.join(per_file.select("object", "source_file", "_cursor_at"), ["object", "source_file"], "inner").filter(
-        F.col("created") > F.col("_cursor_at")
-    )
-    moved = per_file.groupBy("object").agg(F.max("_file_max").alias("_max"))
-    new = cursors.join(moved, "object", "left").select(
-        "object", F.greatest(F.col("cursor"), F.coalesce(F.col("_max"), F.col("cursor"))).alias("cursor")
-    )
-    return taken.drop("created"), new
-
-
-class IncrementalPull:
-    """Restartable pull of ``raw_dir`` pull files into append-only raw tables at ``out_dir``."""
-
-    def __init__(self, spark: SparkSession, raw_dir: str, out_dir: str, state_dir: str, start_cursor: int = 0):
+    parsed = lines.filter(non_blank("payload")).withColumn("v", parse_payload("payload"))
+    pulled = (F.col("object") != "events") | ~is_json_object("payload", v) | F.coalesce(jstr(v, "$.type").isin(*PULLED_EVENT_TYPES), F.lit(False))
+    created = F.when(is_integer(v, "$.created"), jlong(v, "$.created"))
+    return parsed.filter(pulled).select(*lines.columns, created.alias("created"), rules.alias("rules"))
+
+
+def with_cursor(found: DataFrame, cursors: DataFrame) -> DataFrame:
+    """``records`` with ``cursor``: that of their object as it stood before their file."""
+    newest = F.max(F.when(F.size("rules") == 0, F.col("created")))
+    files = found.groupBy("object", "source_file").agg(newest.alias("_newest"))
+    earlier = Window.partitionBy("object").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = files.withColumn("_earlier", F.max("_newest").over(earlier)).join(cursors, "object")
+    return found.join(before.select("object", "source_file", F.greatest("cursor", "_earlier").alias("cursor")), ["object", "source_file"])
+
+
+class Pull:
+    """Restartable pull of the files under ``raw_dir`` into append-only raw tables under ``out_dir``.
+
+    A batch writes its rows and its cursors to folders of its own, cursors last.
+    A batch that is run again after a failure writes the same once more, so
+    stops lose and repeat nothing, and the size of batches changes nothing.
+
+    With ``validate`` records are checked and bad ones quarantined. With
+    ``strict`` a bad one makes the run fail before its batch is written: tables
+    and cursors stay as they were, and the next run begins with that batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, raw_dir: str, out_dir: str, state_dir: str, start_cursor: int = 0, validate: bool = False, strict: bool = False
+    ):
         self.spark = spark
-        self.raw_dir = raw_dir
+        self.raw_dir = raw_dir.rstrip("/")
         self.out_dir = out_dir.rstrip("/")
         self.state = state_dir.rstrip("/")
         self.start_cursor = start_cursor
+        self.validate = validate or strict
+        self.strict = strict
         self.cursors = Generations(spark, f"{self.state}/cursors")
 
+    @cached_property
+    def _rules(self) -> Column:
+        """Rules that a record of any object breaks; built once, as there are many."""
+        if not self.validate:
+            return F.array().cast("array<string>")
+        return F.coalesce(*[F.when(F.col("object") == o, broken_rules(o, "payload", F.col("v"))) for o in RAW_OBJECTS])
+
     def saved_cursors(self, before: int | None = None) -> DataFrame:
+        """``object, cursor`` after the last complete batch, or the last one before ``before``."""
         gen = self.cursors.latest(before)
         if gen is not None:
             return self.cursors.read(gen)
-        rows = [(o, int(self.start_cursor)) for o in RAW_OBJECTS]
-        return self.spark.createDataFrame(rows, "object string, cursor bigint")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        cursors = self.saved_cursors(before=batch_id).cache()
-        with kept_batch_lines(batch) as lines:
-            taken, new = take(lines, cursors)
-            taken = taken.select("object", "payload", "source_file", "line_no", load_time().alias("loaded_at"))
-            # Appending batch by batch; a re-run batch replaces its own slice.
-            taken.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("object").parquet(
-                f"{self.out_dir}/_batches/batch_id={batch_id}"
-            )
-            self.cursors.write(new, batch_id)
-        cursors.unpersist()
-
-    def run(self) -> None:
-        """Take all files present in one batch.
-
-        The file source orders files by their modification time. Smaller batches
-        could move a cursor past older files that come later; within a batch
-        files are taken in the order of their names.
-        """
-        stream = pull_file_stream(self.spark, self.raw_dir)
-        run_until_caught_up(stream, f"{self.state}/checkpoint", self.process)
+        return self.spark.createDataFrame([(o, self.start_cursor) for o in RAW_OBJECTS], "object string, cursor bigint")
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        paths = [r.path for r in batch.collect()]  # no more than the batch's number of files
+        if not paths:
+            return
+        cursors = self.saved_cursors(before=batch_id)
+        found = records(read_files(self.spark, paths), self._rules)
+        if not self.validate:
+            found = found.filter("created IS NOT NULL")
+        new = with_cursor(found, cursors).filter("created IS NULL OR created > cursor").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = F.size("rules") == 0
+            bad = new.filter(~good)
+            if self.strict and (first := bad.drop("payload").first()):
+                raise ValueError(f"a record fails validation: {first.asDict()}")
+            columns = ["object", "payload", "source_file", "line_no"]
+            self._write(new.filter(good).select(*columns, load_time().alias("loaded_at")), "_batches", batch_id)
+            if self.validate:
+                self._write(bad.select(*columns, "rules"), "_quarantine", batch_id)
+            moved = new.filter(good).groupBy("object").agg(F.max("created").alias("_newest"))
+            after = cursors.join(moved, "object", "left").select("object", F.greatest("cursor", "_newest").alias("cursor"))
+            self.spark.createDataFrame([(p,) for p in paths], "path string").write.mode("overwrite").parquet(f"{self.state}/files/batch_id={batch_id}")
+            self.cursors.write(after.coalesce(1), batch_id)
+        finally:
+            new.unpersist()
+
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").partitionBy("object").parquet(f"{self.out_dir}/{table}/batch_id={batch_id}")
+
+    def run(self, max_files: int = MAX_FILES) -> None:
+        """Pull all files present, up to ``max_files`` in a batch, then stop."""
+        stream = named_file_stream(self.spark, self.raw_dir, max_files)
+        query = stream.writeStream.foreachBatch(self._process).option("checkpointLocation", f"{self.state}/checkpoint").start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        """All rows that complete batches wrote to ``table``."""
+        last = self.cursors.latest()
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{self.out_dir}/{table}").filter(F.col("batch_id") <= last).drop("batch_id")
+
+    def appended(self) -> DataFrame:
+        return self._read("_batches", "payload string, source_file string, line_no int, loaded_at timestamp_ntz, object string")
+
+    def quarantined(self) -> DataFrame:
+        """Records held back, with the rules they break."""
+        return self._read("_quarantine", "payload string, source_file string, line_no int, rules array<string>, object string")
 
     def raw_table(self, obj: str) -> DataFrame:
         """Lines pulled so far for one object: payload, source_file, line_no, loaded_at."""
-        return (
-            self.spark.read.option("basePath", f"{self.out_dir}/_batches")
-            .parquet(f"{self.out_dir}/_batches")
-            .filter(F.col("object") == obj)
-            .select("payload", "source_file", "line_no", "loaded_at")
-        )
+        return self.appended().filter(F.col("object") == obj).drop("object")
+
+    def late_files(self) -> list[str]:
+        """Files present that no batch read, as they came after files with later names."""
+        if self.cursors.latest() is None:
+            return []
+        done = {r.path for r in self.spark.read.parquet(f"{self.state}/files").select("path").collect()}
+        names = {p.split("/")[-1] for p in done}
+        present = [f"{self.raw_dir}/{'/'.join(p.split('/')[-2:])}" for p in list_pull_files(self.spark, self.raw_dir)]
+        return sorted(p for p in present if p not in done and p.split("/")[-1] <= max(names))
 
     def summary(self) -> DataFrame:
-        """object, rows_pulled, cursor for all eight objects."""
-        cursors = self.saved_cursors()
-        pulled = None
-        if self.cursors.latest() is not None:
-            pulled = (
-                self.spark.read.option("basePath", f"{self.out_dir}/_batches")
-                .parquet(f"{self.out_dir}/_batches")
-                .groupBy("object")
-                .agg(F.count(F.lit(1)).alias("rows_pulled"))
-            )
-        if pulled is None:
-            return cursors.select("object", F.lit(0).cast("bigint").alias("rows_pulled"), "cursor")
-        return cursors.join(pulled, "object", "left").select(
-            "object", F.coalesce("rows_pulled", F.lit(0)).cast("bigint").alias("rows_pulled"), "cursor"
+        """``object, rows_appended, rows_quarantined, cursor`` for all eight objects."""
+        counts = self.appended().groupBy("object").agg(F.count("*").alias("_appended"))
+        found = self.saved_cursors().join(counts, "object", "left")
+        held_back = F.lit(None).cast("bigint")
+        if self.validate:
+            found = found.join(self.quarantined().groupBy("object").agg(F.count("*").alias("_quarantined")), "object", "left")
+            held_back = F.col("_quarantined")
+        return found.select(
+            "object", F.coalesce("_appended", F.lit(0)).alias("rows_appended"), F.coalesce(held_back, F.lit(0)).alias("rows_quarantined"), "cursor"
         )
 
 
-def incremental_pull(
-    spark: SparkSession, raw_dir: str, out_dir: str, state_dir: str, start_cursor: int = 0
-) -> DataFrame:
-    """Run the pull until caught up with the files present; return per-object totals."""
-    job = IncrementalPull(spark, raw_dir, out_dir, state_dir, start_cursor)
+def incremental_pull(spark: SparkSession, raw_dir: str, out_dir: str, state_dir: str, start_cursor: int = 0) -> DataFrame:
+    """Pull all files present without checking records: object, rows_pulled, cursor."""
+    job = Pull(spark, raw_dir, out_dir, state_dir, start_cursor)
     job.run()
-    return job.summary()
+    return job.summary().select("object", F.col("rows_appended").alias("rows_pulled"), "cursor")
+
 
+def validated_pull(spark: SparkSession, raw_dir: str, out_dir: str, state_dir: str, start_cursor: int = 0, strict: bool = False) -> DataFrame:
+    """Pull all files present and quarantine bad records: object, rows_appended, rows_quarantined, cursor."""
+    job = Pull(spark, raw_dir, out_dir, state_dir, start_cursor, validate=True, strict=strict)
+    job.run()
+    return job.summary()
