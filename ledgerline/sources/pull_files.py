@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ledgerline.functions.json import non_blank
+from ledgerline.sources.folders import list_paths
 from ledgerline.sources.raw import RAW_OBJECTS, raw_table_name
 
 
@@ -25,17 +26,9 @@ def object_glob(raw_dir: str, obj: str) -> str:
     return f"{raw_dir.rstrip('/')}/{obj}/*.jsonl"
 
 
-def _hadoop_glob(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return [] if found is None else [str(s.getPath().toString()) for s in found]
-
-
 def objects_without_files(spark: SparkSession, raw_dir: str, objects=RAW_OBJECTS) -> list[str]:
     """Objects whose pull-file folder holds no ``.jsonl`` file."""
-    return [obj for obj in objects if not _hadoop_glob(spark, object_glob(raw_dir, obj))]
+    return [obj for obj in objects if not list_paths(spark, object_glob(raw_dir, obj))]
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -76,7 +69,7 @@ def with_source_file(lines: DataFrame) -> DataFrame:
 
 def list_pull_files(spark: SparkSession, raw_dir: str) -> list[str]:
     """Paths of the pull files of all objects."""
-    return _hadoop_glob(spark, object_glob(raw_dir, "*"))
+    return list_paths(spark, object_glob(raw_dir, "*"))
 
 
 def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -1,10 +1,10 @@
 """Current-state table per raw object, upserted as pull files arrive.
 
-Each micro-batch keeps the newest copy per (object, id) among its own lines,
-merges it into the current table (a copy replaces the stored one only when
-its source_file is greater, so late files with older names never win) and
-writes the result as the next generation.  Skipped blank and malformed lines
-are counted per batch.
+Each micro-batch keeps the newest copy per (object, id) among its own lines and
+merges it into the buckets of the current table that these ids belong to; the
+files of other buckets stay as they are. A copy replaces the stored one only
+when its source_file is greater, so late files with older names never win.
+Skipped blank and malformed lines are counted per batch.
 """
 
 from __future__ import annotations
@@ -15,25 +15,21 @@ from pyspark.sql import functions as F
 from ledgerline.functions.json import non_blank
 from ledgerline.operators.dedupe import keep_newest
 from ledgerline.sources.raw import with_payload
+from ledgerline.streaming.buckets import BucketedTable
 from ledgerline.streaming.files import Generations, kept_batch_lines, pull_file_stream, run_until_caught_up
 
 CURRENT_SCHEMA = "object string, id string, payload string, source_file string, line_no int"
+BUCKETS = 32
 
 
 class CurrentObjects:
-    def __init__(self, spark: SparkSession, raw_dir: str, state_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, state_dir: str, buckets: int = BUCKETS):
         self.spark = spark
         self.raw_dir = raw_dir
         self.state = state_dir.rstrip("/")
-        self.tables = Generations(spark, f"{self.state}/current")
+        self.table = BucketedTable(spark, f"{self.state}/current", CURRENT_SCHEMA, ["object", "id"], buckets)
         self.skipped = Generations(spark, f"{self.state}/skipped")
 
-    def current(self, before: int | None = None) -> DataFrame:
-        gen = self.tables.latest(before)
-        if gen is None:
-            return self.spark.createDataFrame([], CURRENT_SCHEMA)
-        return self.tables.read(gen)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with kept_batch_lines(batch) as lines:
             self._merge(lines, batch_id)
@@ -41,9 +37,9 @@ class CurrentObjects:
     def _merge(self, lines: DataFrame, batch_id: int) -> None:
         parsed = with_payload(lines, "object", "payload").select("object", "id", "payload", "source_file", "line_no")
         newest = keep_newest(parsed, ["object", "id"], ["source_file", "line_no"], drop_null_keys=True)
-        merged = keep_newest(
-            self.current(before=batch_id).unionByName(newest), ["object", "id"], ["source_file", "line_no"]
-        )
+        touched = self.table.touched(newest)
+        stored = self.table.read(touched, before=batch_id)
+        merged = keep_newest(stored.unionByName(newest), ["object", "id"], ["source_file", "line_no"])
         skipped = (
             parsed.filter(F.col("id").isNull())
             .groupBy("object")
@@ -54,14 +50,14 @@ class CurrentObjects:
             .withColumn("batch_id", F.lit(batch_id))
         )
         self.skipped.write(skipped, batch_id)
-        self.tables.write(merged, batch_id)
+        self.table.write(merged, batch_id, touched)
 
     def run(self, max_files: int | None = None) -> None:
         stream = pull_file_stream(self.spark, self.raw_dir, max_files=max_files)
         run_until_caught_up(stream, f"{self.state}/checkpoint", self.process)
 
     def result(self) -> DataFrame:
-        return self.current().select("object", "id", "payload", "source_file")
+        return self.table.read().select("object", "id", "payload", "source_file")
 
     def skipped_lines(self) -> DataFrame:
         """Blank and malformed lines per object over all batches."""

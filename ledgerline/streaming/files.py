@@ -17,7 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.pull_files import _hadoop_glob, number_lines, with_source_file
+from ledgerline.sources.folders import list_paths
+from ledgerline.sources.pull_files import number_lines, with_source_file
 
 
 def pull_file_stream(spark: SparkSession, raw_dir: str, objects: str = "*", max_files: int | None = None) -> DataFrame:
@@ -86,7 +87,7 @@ class Generations:
         return f"{self.root}/gen={gen:012d}"
 
     def complete(self) -> list[int]:
-        found = _hadoop_glob(self.spark, f"{self.root}/gen=*/_SUCCESS")
+        found = list_paths(self.spark, f"{self.root}/gen=*/_SUCCESS")
         return sorted(int(p.rstrip("/").split("/")[-2].split("=")[1]) for p in found)
 
     def latest(self, before: int | None = None) -> int | None:

@@ -1,12 +1,11 @@
 """Subscription history maintained continuously as event pull files arrive.
 
-State: the newest copy of every event seen (an event store) and the history
-table, both as generations.  A micro-batch upserts its events into the
-store, finds the subscriptions it touches (snapshot ids of its events, plus
-the previous ids of events it replaces) and rebuilds the versions of only
-those subscriptions, so valid_to and is_current are recomputed when a later
-or late event arrives.  Before any event, history holds the fallback
-versions built from the current subscription records.
+State: the newest copy of every event seen and the history table, both dealt to
+the same buckets by subscription. A micro-batch merges its events into the
+buckets of their subscriptions and rebuilds the history of these buckets only,
+so valid_to and is_current are right again when a later or late event arrives.
+Before any event, history holds the versions built from the current subscription
+records.
 """
 
 from __future__ import annotations
@@ -17,8 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.dedupe import keep_newest
 from ledgerline.plans import dimensions, history, staging
-from ledgerline.streaming.files import Generations, kept_batch_lines, pull_file_stream, run_until_caught_up
+from ledgerline.streaming.buckets import BucketedTable
+from ledgerline.streaming.files import kept_batch_lines, pull_file_stream, run_until_caught_up
 
+BUCKETS = 32
 HISTORY_STREAM_COLUMNS = (
     "subscription_version_id",
     "subscription_id",
@@ -36,68 +37,52 @@ HISTORY_STREAM_COLUMNS = (
 )
 
 
-def _touching(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``df`` whose subscription_id is (semi) or is not (anti) among ``ids`` (NULL-safe)."""
-    return df.join(ids, df["subscription_id"].eqNullSafe(ids["_sid"]), how)
-
-
 class HistoryStream:
-    def __init__(self, spark: SparkSession, raw_dir: str, raw_tables: dict[str, DataFrame], state_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, raw_tables: dict[str, DataFrame], state_dir: str, buckets: int = BUCKETS):
         self.spark = spark
         self.raw_dir = raw_dir
         self.state = state_dir.rstrip("/")
-        self.store = Generations(spark, f"{self.state}/events")
-        self.history = Generations(spark, f"{self.state}/history")
         self.subscriptions = staging.stg_subscriptions(raw_tables["subscriptions"])
-        self.plans = dimensions.dim_plan(
-            staging.stg_prices(raw_tables["prices"]), staging.stg_products(raw_tables["products"])
-        )
-
-    def _empty_events(self) -> DataFrame:
-        return self.spark.createDataFrame([], staging.event_records(self._template()).schema)
-
-    def _template(self) -> DataFrame:
-        return self.spark.createDataFrame([], "payload string, source_file string, line_no int")
-
-    def initial_history(self) -> DataFrame:
-        no_events = staging.only_subscription_events(self._empty_events())
-        versions = history.subscription_versions(self.subscriptions, no_events)
+        self.plans = dimensions.dim_plan(staging.stg_prices(raw_tables["prices"]), staging.stg_products(raw_tables["products"]))
+        events = staging.event_records(spark.createDataFrame([], "payload string, source_file string, line_no int")).schema
+        self.events = BucketedTable(spark, f"{self.state}/events", events, ["subscription_id"], buckets)
+        rebuilt = self._rebuilt(spark.createDataFrame([], events), self.subscriptions).schema
+        self.history = BucketedTable(spark, f"{self.state}/history", rebuilt, ["subscription_id"], buckets)
+
+    def _rebuilt(self, events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+        versions = history.subscription_versions(subscriptions, staging.only_subscription_events(events))
         return history.subscription_history(versions, self.plans)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with kept_batch_lines(batch) as lines:
-            self._apply(lines.filter(F.col("object") == "events"), batch_id)
-
-    def _apply(self, lines: DataFrame, batch_id: int) -> None:
-        # Parsed once: the store merge, replaced ids and touched ids all read it.
-        arriving = keep_newest(staging.event_records(lines), ["id"], ["source_file", "line_no"]).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        store_gen = self.store.latest(before=batch_id)
-        old = self.store.read(store_gen) if store_gen is not None else self._empty_events()
-        merged = keep_newest(old.unionByName(arriving), ["id"], ["source_file", "line_no"])
-        replaced = old.join(arriving.select("id"), "id", "left_semi").select("subscription_id")
-        touched = arriving.select("subscription_id").unionByName(replaced).distinct()
-        touched = touched.withColumnRenamed("subscription_id", "_sid")
-        self.store.write(merged, batch_id)
-
-        hist_gen = self.history.latest(before=batch_id)
-        previous = self.history.read(hist_gen) if hist_gen is not None else self.initial_history()
-        events = _touching(staging.only_subscription_events(self.store.read(batch_id)), touched, "left_semi")
-        subs = _touching(self.subscriptions, touched, "left_semi")
-        rebuilt = history.subscription_history(history.subscription_versions(subs, events), self.plans)
-        kept = _touching(previous, touched, "left_anti")
-        self.history.write(kept.unionByName(rebuilt), batch_id)
-        arriving.unpersist()
+            self._apply(lines.filter(F.col("object") == "events"), batch_id + 1)  # generation 0 has no events yet
+
+    def _apply(self, lines: DataFrame, gen: int) -> None:
+        # Parsed once: the merge and the search for buckets read it.
+        arriving = keep_newest(staging.event_records(lines), ["id"], ["source_file", "line_no"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # An event's older copy may have named another subscription.
+            older = self.events.read(before=gen).select("id", "subscription_id").join(arriving.select("id"), "id", "left_semi")
+            touched = self.events.touched(arriving.select("subscription_id").union(older.select("subscription_id")))
+            stored = self.events.read(touched, before=gen)
+            self.events.write(keep_newest(stored.unionByName(arriving), ["id"], ["source_file", "line_no"]), gen, touched)
+        finally:
+            arriving.unpersist()
+        records = self.subscriptions.filter(self.history.bucket().isin(touched))
+        self.history.write(self._rebuilt(self.events.read(touched), records), gen, touched)
 
     def run(self, max_files: int | None = None) -> None:
-        stream = pull_file_stream(self.spark, self.raw_dir, objects="events", max_files=max_files)
-        run_until_caught_up(stream, f"{self.state}/checkpoint", self.process)
+        self.subscriptions.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if self.history.index.latest() is None:
+                self.history.write(self._rebuilt(self.events.read(), self.subscriptions), 0, replaced=())
+            stream = pull_file_stream(self.spark, self.raw_dir, objects="events", max_files=max_files)
+            run_until_caught_up(stream, f"{self.state}/checkpoint", self.process)
+        finally:
+            self.subscriptions.unpersist()
 
     def result(self) -> DataFrame:
-        gen = self.history.latest()
-        table = self.history.read(gen) if gen is not None else self.initial_history()
-        return table.select(*HISTORY_STREAM_COLUMNS)
+        return self.history.read().select(*HISTORY_STREAM_COLUMNS)
 
 
 def subscription_history_stream(
