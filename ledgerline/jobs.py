@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import integrity, metrics, quality, staging, validation
+from ledgerline.plans import forecast, integrity, metrics, payments, quality, restatement, staging, validation
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.folders import new_folder
 from ledgerline.sources.raw import read_raw_tables
@@ -212,3 +212,22 @@ def metrics_by_quarter(spark: SparkSession, path: str) -> DataFrame:
 def subscription_fields(spark: SparkSession, path: str) -> DataFrame:
     raw = read_raw_tables(spark, path)
     return staging.subscription_snapshots(raw["subscriptions"], raw["events"])
+
+
+def payment_recovery(spark: SparkSession, path: str) -> DataFrame:
+    return payments.payment_recovery(warehouse(spark, path).stg_charges)
+
+
+def deferred_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return payments.deferred_revenue(warehouse(spark, path).stg_invoices)
+
+
+def mrr_restatement(spark: SparkSession, path: str, cutoff: str = restatement.CUTOFF) -> DataFrame:
+    """Reported customer months that changed since ``cutoff``."""
+    w = warehouse(spark, path)
+    return restatement.mrr_restatement(spark, w.raw, w.customer_mrr_monthly, cutoff)
+
+
+def churn_forecast(spark: SparkSession, path: str) -> DataFrame:
+    w = warehouse(spark, path)
+    return forecast.churn_forecast(w.customer_mrr_monthly, w.subscription_history, w.report_end)

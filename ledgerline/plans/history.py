@@ -177,6 +177,13 @@ def subscription_mrr_scaled(next_month: Column) -> Column:
     )
 
 
+def _rounded_cents(scaled: Column) -> Column:
+    """Whole cents of revenue times ``MRR_DENOMINATOR``; halves go away from zero, exactly."""
+    size = F.abs(scaled).cast("decimal(38,0)")
+    cents = F.call_function("div", 2 * size + F.lit(MRR_DENOMINATOR), F.lit(2 * MRR_DENOMINATOR))
+    return F.when(scaled < 0, -cents).otherwise(cents)
+
+
 def version_months(history: DataFrame, scaled: bool = False, end: DataFrame | None = None) -> DataFrame:
     """One row per (version, month) for every month end the version governs."""
     end = F.broadcast(report_end(history) if end is None else end)
@@ -253,8 +260,7 @@ def customer_months(history: DataFrame, spine: DataFrame, end: DataFrame | None
     return joined.select(
         "customer_id",
         "month",
-        # Whole-number division rounds halves up, exactly.
-        F.expr(f"(2 * coalesce(_mrr_scaled, 0BD) + {MRR_DENOMINATOR}BD) div {2 * MRR_DENOMINATOR}BD").alias("mrr_cents"),
+        _rounded_cents(F.coalesce("_mrr_scaled", F.lit(0))).alias("mrr_cents"),
         F.col("_top.plan_tier").alias("plan_tier"),
         F.col("_top.billing_interval").alias("billing_interval"),
         "has_past_due_subscription",
