@@ -26,10 +26,19 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 PARTS = frozenset("address blockquote details dl figure h1 h2 h3 h4 h5 h6 ol pre table ul".split())
 #: Tags and roles of the elements that are made to hold articles.
 HOLDERS = frozenset(("article", "main"))
-#: Words in a class, id or role that mark menus, notices, adverts and reader comments.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that a page's head holds; any other one ends it, as its end tag may be left out.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+#: Words of names that mark menus, notices, adverts and reader comments.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disclaimer|disqus|footer|gdpr|"
-    r"masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disclaimer|disqus|footer|gdpr|masthead|menu|modal|"
+    r"nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget",
+    re.IGNORECASE,
+)
+#: Words that may stand beside them. With any other word, as in "share-price", a name says nothing about the element.
+BESIDE = re.compile(
+    r"\d*|area|articles?|bar|block|bottom|box|buttons?|container|content|footer|form|global|header|icons?|inner|items?|left|links?|list|main|media|"
+    r"mobile|outer|page|panel|posts?|primary|right|secondary|section|site|slot|sticky|text|thread|top|unit|wrap|wrapper",
     re.IGNORECASE,
 )
 #: Standard deviation of the smoothing, in lines.
@@ -47,6 +56,18 @@ class Line:
     tags: int = 1
 
 
+def _is_marked(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an element is hidden or one of its names says that it is no part of an article.
+
+    The ids of headings are often made from their text, so they don't count.
+    """
+    names = [n for key in ("class", "role") for n in (attributes.get(key) or "").split()]
+    if tag not in HEADINGS:
+        names.append(attributes.get("id") or "")
+    words = [re.split(r"[\s_-]+", name) for name in names]
+    return "hidden" in attributes or any(any(map(MARKS.fullmatch, w)) and all(MARKS.fullmatch(x) or BESIDE.fullmatch(x) for x in w) for w in words)
+
+
 class Lines(HTMLParser):
     """Collects the lines of a page, without those in elements that never hold article text."""
 
@@ -68,6 +89,8 @@ class Lines(HTMLParser):
         self.lines[-1].title = any(name == "h1" for name, _, _ in self.open)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self.open.pop()
         if tag in INLINE or tag == "br":
             self.lines[-1].tags += 1
             if tag == "br":
@@ -84,7 +107,7 @@ class Lines(HTMLParser):
             self._break()
             return
         found = dict(attrs)
-        marked = "hidden" in found or any(MARKS.search(found.get(k) or "") for k in ("class", "id", "role"))
+        marked = _is_marked(tag, found)
         self.numbers += 1
         if tag in HOLDERS or found.get("role") in HOLDERS:
             self.holders.add(self.numbers)
