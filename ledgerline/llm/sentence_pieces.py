@@ -52,6 +52,8 @@ class Pieces:
                 self.surface[i] = bytes([int(p.piece[3:5], 16)])
             elif p.type == NORMAL:
                 self.surface[i] = p.piece.replace(SPACE, " ").encode()
+        self.widths = np.array([len(s) for s in self.surface])
+        self.text = np.frombuffer(b"".join(self.surface), np.uint8)
         scores = np.array([p.score for p in model.pieces])
         self.rank = np.unique(-scores, return_inverse=True)[1].astype(np.int64)
         if any(SPACE in p.lstrip(SPACE) for p in ids):
@@ -248,6 +250,13 @@ def decode(tokens: list[int], model: Pieces) -> str:
     return b"".join(map(model.surface.__getitem__, tokens)).decode()[1:]
 
 
+def decoded(tokens: np.ndarray, counts: np.ndarray, model: Pieces) -> list[bytes]:
+    """The UTF-8 bytes of many texts, each after a space, from their pieces."""
+    data = _spread(model.text, model.widths, tokens).tobytes()
+    ends = np.concatenate([[0], np.cumsum(model.widths[tokens])])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+    return [data[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+
+
 def encode_documents(
     docs: DataFrame, model_file: str | None = None, keys: tuple[str, ...] = ("doc_id",), text: str = "text", dropout: float = DROPOUT, seed: int = 0
 ) -> DataFrame:
@@ -264,7 +273,7 @@ def encode_documents(
         model = pieces(path)
         tokens, counts = encode(texts, model, dropout, seed)
         ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-        same = [decode(tokens[a:b].tolist(), model) == t for a, b, t in zip(ends, ends[1:], texts, strict=False)]
+        same = [found == (b" " + t.encode() if t else b"") for found, t in zip(decoded(tokens, counts, model), texts, strict=True)]
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)), counts, same
 
     return map_texts(docs, keys, text, "pieces array<int>, n_pieces int, lossless boolean", apply)
