@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import forecast, integrity, metrics, payments, quality, restatement, staging, validation
+from ledgerline.plans import forecast, integrity, metrics, payments, quality, restatement, staging, trials, validation
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.folders import new_folder
 from ledgerline.sources.raw import read_raw_tables
@@ -231,3 +231,13 @@ def mrr_restatement(spark: SparkSession, path: str, cutoff: str = restatement.CU
 def churn_forecast(spark: SparkSession, path: str) -> DataFrame:
     w = warehouse(spark, path)
     return forecast.churn_forecast(w.customer_mrr_monthly, w.subscription_history, w.report_end)
+
+
+def receivables_aging(spark: SparkSession, path: str) -> DataFrame:
+    w = warehouse(spark, path)
+    return payments.receivables_aging(w.stg_invoices, w.stg_charges)
+
+
+def trial_conversion(spark: SparkSession, path: str) -> DataFrame:
+    w = warehouse(spark, path)
+    return trials.trial_conversion(w.subscription_versions, w.dim_plan)

@@ -67,3 +67,29 @@ def deferred_revenue(stg_invoices: DataFrame) -> DataFrame:
     filled = calendar.join(sums, "month", "left").na.fill(0)
     so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # one row for each month of the calendar
     return filled.withColumn("deferred_cents", F.sum(F.col("paid_cents") - F.col("earned_cents")).over(so_far))
+
+
+def receivables_aging(stg_invoices: DataFrame, stg_charges: DataFrame) -> DataFrame:
+    """What customers owe on open invoices, by the age of the debt at the time of the latest invoice.
+
+    The record of an invoice can be older than its payment, so the larger of the
+    amount paid by the record and by succeeded charges counts.
+    """
+    charged = (
+        stg_charges.filter("charge_status = 'succeeded' AND invoice_id IS NOT NULL")
+        .groupBy(F.col("invoice_id").alias("_invoice"))
+        .agg(F.sum("amount_cents").alias("_charged"))
+    )
+    latest = stg_invoices.agg(F.max("created_at").alias("_latest"))
+    zero = F.lit(0)
+    owed = F.coalesce("amount_due_cents", zero) - F.greatest(F.coalesce("amount_paid_cents", zero), F.coalesce("_charged", zero))
+    days = F.timestamp_diff("SECOND", F.col("created_at"), F.col("_latest")) / DAY_SECONDS
+    bucket = F.when(days <= 30, "0-30").when(days <= 60, "31-60").when(days <= 90, "61-90").when(days > 90, "90+")
+    still_open = stg_invoices.filter("invoice_status = 'open'")
+    debts = still_open.join(charged, still_open["invoice_id"] == charged["_invoice"], "left").crossJoin(F.broadcast(latest))
+    return (
+        debts.select("customer_id", bucket.alias("age_bucket"), owed.alias("owed"), "created_at")
+        .filter("owed > 0")
+        .groupBy("customer_id", "age_bucket")
+        .agg(F.count("*").alias("invoices"), F.sum("owed").alias("owed_cents"), F.min("created_at").alias("oldest_invoice_at"))
+    )
