@@ -35,15 +35,9 @@ def pull_file_stream(spark: SparkSession, raw_dir: str, objects: str = "*", max_
     )
 
 
-def batch_lines(batch: DataFrame) -> DataFrame:
-    """Lines of one micro-batch with object, source_file and line_no."""
-    with_ids = batch.withColumn("mid", F.monotonically_increasing_id())
-    return with_source_file(number_lines(with_ids)).select("object", "payload", "source_file", "line_no")
-
-
 @contextmanager
 def kept_batch_lines(batch: DataFrame) -> Iterator[DataFrame]:
-    """``batch_lines`` kept for the length of one micro-batch.
+    """Lines of one micro-batch with object, source_file and line_no, kept for its length.
 
     A batch is used by several branches (per-file cursors, the newest copy,
     skipped-line counts); keeping it reads and numbers its files once.  The
