@@ -145,15 +145,15 @@ def _size_class(size: Column) -> Column:
     return F.floor(F.log(size.cast("double")) * SIZE_CLASSES)
 
 
-def _rare_meetings(sets: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
-    """Pairs (a, b) of ``sets`` in different components that may be similar, by their rarest shingles.
+def _rare_shingles(sets: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
+    """``id, shingle, left, room`` for the shingles by which ``sets`` can meet similar ones first.
 
     All sets are read from their rarest shingle to their commonest. Where two
     sets first meet, ``left`` tells how many shingles each still has, and they
     cannot share more. So they must meet early, while both have enough left to
     be similar. Near copies of one text do so only in what few of them have. No
-    similar pair fails to meet. Of each pair one set is ``open``; it looks up the
-    classes of sizes that could still match.
+    similar pair fails to meet. ``room`` is the size of the largest set that can
+    still be similar.
     """
     wanted = only_ids(texts, sets.select("id"))
     of_texts = map_texts(wanted, ["id"], "text", "shingles array<long>", lambda t: ([s.astype(np.int64) for s in shingle_sets(t)],))
@@ -161,13 +161,38 @@ def _rare_meetings(sets: DataFrame, texts: DataFrame, similarity: int) -> DataFr
     shared = settled(rows.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1"))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("owners"), "shingle")
     placed = rows.join(shared, "shingle").select("id", "shingle", F.dense_rank().over(commonest_first).alias("left"))
-    early = settled(placed.join(sets, "id").where(F.col("left") * 100 >= F.col("size") * similarity))
-    size, left = F.col("size"), F.col("left")
+    room = F.floor(F.col("left") * (100 + similarity) / similarity) - F.col("size")
+    early = placed.join(sets.select("id", "size"), "id").where(F.col("left") * 100 >= F.col("size") * similarity)
+    return settled(early.select("id", "shingle", "left", room.alias("room")).where(F.col("room") * 100 >= F.col("size") * similarity))
+
+
+def _hopeful(early: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``early`` whose shingle a small enough set of another component has, and one such set, ``guess``.
+
+    The smallest set of each shingle, and the smallest one outside its
+    component, answer that for all its rows, so no pairs are formed.
+    """
+    rows = early.join(sets, "id")
+    smallest = rows.groupBy("shingle", "component").agg(F.min(F.struct("size", "id")).alias("set"))
+    in_order = Window.partitionBy("shingle").orderBy("set")
+    two = smallest.withColumn("place", F.row_number().over(in_order)).where("place <= 2").groupBy("shingle")
+    two = two.agg(F.min(F.struct("set", "component")).alias("first"), F.max("set").alias("second"), F.count("*").alias("components"))
+    other = F.when(F.col("component") != F.col("first.component"), F.col("first.set")).otherwise(F.col("second"))
+    met = rows.join(settled(two.where("components > 1")), "shingle").withColumn("other", other)
+    return met.where("other.size <= room").select(*rows.columns, F.col("other.id").alias("guess"))
+
+
+def _meetings(hopeful: DataFrame, similarity: int) -> DataFrame:
+    """All pairs (a, b) of different components that meet early enough to be similar.
+
+    Of each pair one set is ``open``; it looks up the classes of sizes that could
+    still match.
+    """
+    size = F.col("size")
     smallest = F.ceil(size * similarity / 100)
-    largest = F.greatest(smallest, F.floor(left * (100 + similarity) / similarity) - size)
-    seeking = early.where("open").withColumn("class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
-    others = early.select("shingle", _size_class(size).alias("class"), *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "left", "component")])
-    enough = F.least("left", "other_left") * (100 + similarity) >= (size + F.col("other_size")) * similarity
+    seeking = hopeful.where("open").withColumn("class", F.explode(F.sequence(_size_class(smallest), _size_class(F.col("room")))))
+    others = hopeful.select("shingle", _size_class(size).alias("class"), *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "room", "component")])
+    enough = (F.col("other_size") <= F.col("room")) & (size <= F.col("other_room"))
     met = seeking.join(others, ["shingle", "class"]).where(enough & (F.col("component") != F.col("other_component")))
     return met.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
 
@@ -180,6 +205,9 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     copies thus takes one comparison for each member. Buckets whose members are
     then connected are finished. In the others, the members outside the
     bucket's first component look for similar sets by their rarest shingles.
+    There too each set is compared with one of another component first, which
+    joins large groups of near copies; pairs are formed only of components that
+    then still lie apart.
     """
     rows = sketches.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("centre")).where("members > 1")
@@ -191,8 +219,16 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("home"), F.max("component").alias("last")).where("home != last")
     unfinished = labelled.join(settled(mixed), "bucket").groupBy("id", "component").agg(F.max(F.col("component") != F.col("home")).alias("open"))
     sets = settled(unfinished.join(sketches.select("id", "size"), "id"))
-    more = _confirmed(_rare_meetings(sets, texts, similarity), sketches, texts, similarity)
-    return connected_components(connected.where("node != component").toDF("a", "b").unionByName(more))
+    early = _rare_shingles(sets, texts, similarity)
+    known = connected.where("node != component").toDF("a", "b")
+    guesses = _hopeful(early, sets).select(F.greatest("id", "guess").alias("a"), F.least("id", "guess").alias("b")).distinct()
+    joined = _confirmed(settled(guesses), sketches, texts, similarity)
+    if not joined.isEmpty():
+        known = known.unionByName(joined)
+        connected = settled(connected_components(known)).toDF("id", "now")
+        sets = settled(sets.join(connected, "id", "left").withColumn("component", F.coalesce("now", "component")).drop("now"))
+    more = _confirmed(_meetings(settled(_hopeful(early, sets)), similarity), sketches, texts, similarity)
+    return connected_components(known.unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
