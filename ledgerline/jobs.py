@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import forecast, integrity, metrics, payments, quality, restatement, staging, trials, validation
+from ledgerline.plans import forecast, integrity, metrics, payments, quality, reconciliation, restatement, staging, trials, validation
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.folders import new_folder
 from ledgerline.sources.raw import read_raw_tables
@@ -241,3 +241,17 @@ def receivables_aging(spark: SparkSession, path: str) -> DataFrame:
 def trial_conversion(spark: SparkSession, path: str) -> DataFrame:
     w = warehouse(spark, path)
     return trials.trial_conversion(w.subscription_versions, w.dim_plan)
+
+
+def cash_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    w = warehouse(spark, path)
+    return reconciliation.cash_reconciliation(w.stg_invoices, w.stg_charges, w.stg_refunds)
+
+
+def unbilled_service(spark: SparkSession, path: str) -> DataFrame:
+    w = warehouse(spark, path)
+    return reconciliation.unbilled_service(w.subscription_versions, w.stg_invoices)
+
+
+def mrr_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return reconciliation.mrr_drivers(warehouse(spark, path).subscription_history)
