@@ -6,9 +6,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import Warehouse
-from ledgerline.plans import facts, marts
+from ledgerline.plans import facts, marts, metrics, quality
 from ledgerline.sources.raw import RAW_OBJECTS
 
 D = dt.date
@@ -75,6 +76,28 @@ def test_bridge_of_each_month(fact):
     ]
 
 
+def test_metrics_of_each_month(fact):
+    names = (
+        "total_mrr arr starting_mrr_total new_mrr_total expansion_mrr_total contraction_mrr_total churned_mrr_total reactivation_mrr_total "
+        "net_new_mrr_total retained_mrr_total paying_customers starting_customers churned_customers arpa logo_churn_rate lost_mrr_total "
+        "gross_mrr_churn_rate net_revenue_retention"
+    ).split()
+    found = _rows(metrics.metrics_monthly(fact), "month", *names)
+    assert found[0] == (D(2024, 1, 1), 200, 2_400, 0, 200, 0, 0, 0, 0, 200, 0, 1, 0, 0, 200, None, 0, None, None)
+    assert found[3] == (D(2024, 4, 1), 320, 3_840, 350, 0, 0, 30, 0, 0, -30, 320, 2, 2, 0, 160, 0, 30, pytest.approx(30 / 350), pytest.approx(320 / 350))
+    assert found[5] == (D(2024, 6, 1), 80, 960, 200, 0, 0, 0, 200, 80, -120, 0, 1, 1, 1, 80, 1, 200, 1, 0)
+    assert [r.month for r in metrics.metrics_last_n(fact, 2).collect()] == [D(2024, 5, 1), D(2024, 6, 1)]
+
+
+def test_checks_find_a_damaged_month(fact):
+    march = (F.col("customer_id") == "a") & (F.col("month") == D(2024, 3, 1))
+    checks = (quality.dq_no_gaps, quality.dq_positive_movements, quality.dq_bridge_reconciles)
+    assert [check(fact).count() for check in checks] == [0, 0, 0]
+    assert quality.dq_no_gaps(fact.filter(~march)).count() == 1  # April follows on February
+    assert quality.dq_positive_movements(fact.withColumn("expansion_mrr_cents", F.when(march, -1).otherwise(F.col("expansion_mrr_cents")))).count() == 1
+    assert quality.dq_bridge_reconciles(fact.withColumn("new_mrr_cents", F.when(march, 900).otherwise(F.col("new_mrr_cents")))).count() == 1
+
+
 def test_cohorts_plans_and_churn(fact):
     cohorts = _rows(marts.cohort_retention(fact))
     assert [r for r in cohorts if r[0] == D(2024, 2, 1)] == [
