@@ -42,7 +42,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(w), F.lit(0)))
-    joined = lines.join(blocks, ["file_path", "block_start"], "inner")
+    # One row for each block of a file, so the lines themselves stay where they are.
+    joined = lines.join(F.broadcast(blocks), ["file_path", "block_start"], "inner")
     return joined.withColumn(
         "line_no", (F.col("mid") - F.col("_first_mid") + F.col("_before") + F.lit(1)).cast("int")
     ).drop("_first_mid", "_lines", "_before")

@@ -39,6 +39,10 @@ class BucketedTable:
         """The bucket of a row that has the table's keys."""
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``bucket``, each bucket in one task; grouping by it and more moves no row again."""
+        return rows.withColumn("bucket", self.bucket()).repartition("bucket")
+
     def touched(self, rows: DataFrame) -> list[int]:
         """Buckets that ``rows`` belong to; there are no more than the table has."""
         return sorted(r.b for r in rows.select(self.bucket().alias("b")).distinct().collect())
@@ -57,10 +61,13 @@ class BucketedTable:
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/data/{folder}" for b in wanted for folder in found[b]])
 
     def write(self, rows: DataFrame, gen: int, replaced: Iterable[int]) -> None:
-        """Make generation ``gen``: ``rows`` are all that the buckets ``replaced`` hold from then on, and are added to others."""
+        """Make generation ``gen``: ``rows`` are all that the buckets ``replaced`` hold from then on, and are added to others.
+
+        Rows that come from ``placed`` are written as they lie.
+        """
         self._delete_replaced(gen)
         before, name = self.folders(before=gen), f"gen={gen:012d}"
-        placed = rows.withColumn("bucket", self.bucket()).repartition("bucket")
+        placed = rows if "bucket" in rows.columns else self.placed(rows)
         placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/{name}")
         written = {int(path.rsplit("=", 1)[1]) for path in list_paths(self.spark, f"{self.root}/data/{name}/bucket=*")}
         replaced = set(replaced)

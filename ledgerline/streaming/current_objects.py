@@ -1,10 +1,11 @@
 """Current-state table per raw object, upserted as pull files arrive.
 
-Each micro-batch keeps the newest copy per (object, id) among its own lines and
-merges it into the buckets of the current table that these ids belong to; the
-files of other buckets stay as they are. A copy replaces the stored one only
-when its source_file is greater, so late files with older names never win.
-Skipped blank and malformed lines are counted per batch.
+Micro-batches write down their lines. When all files present are read, the newest
+copy per (object, id) is merged into the buckets of the current table that these
+ids belong to; the files of other buckets stay as they are. A run that stops
+before leaves the table as it was, and the next one merges what it had read. A
+copy replaces the stored one only when its source_file is greater, so late files
+with older names never win. Skipped blank and malformed lines are counted.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.json import non_blank
 from ledgerline.operators.dedupe import keep_newest
+from ledgerline.sources.folders import written
 from ledgerline.sources.raw import with_payload
 from ledgerline.streaming.buckets import BucketedTable
-from ledgerline.streaming.files import Generations, kept_batch_lines, pull_file_stream, run_until_caught_up
+from ledgerline.streaming.files import ArrivedLines, Generations, pull_file_stream, run_until_caught_up
 
 CURRENT_SCHEMA = "object string, id string, payload string, source_file string, line_no int"
 BUCKETS = 32
@@ -28,39 +30,47 @@ class CurrentObjects:
         self.raw_dir = raw_dir
         self.state = state_dir.rstrip("/")
         self.table = BucketedTable(spark, f"{self.state}/current", CURRENT_SCHEMA, ["object", "id"], buckets)
+        self.arrived = ArrivedLines(spark, f"{self.state}/arrived")
         self.skipped = Generations(spark, f"{self.state}/skipped")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with kept_batch_lines(batch) as lines:
-            self._merge(lines, batch_id)
+        self.arrived.keep(batch, batch_id)
 
-    def _merge(self, lines: DataFrame, batch_id: int) -> None:
-        parsed = with_payload(lines, "object", "payload").select("object", "id", "payload", "source_file", "line_no")
-        newest = keep_newest(parsed, ["object", "id"], ["source_file", "line_no"], drop_null_keys=True)
-        touched = self.table.touched(newest)
-        stored = self.table.read(touched, before=batch_id)
-        merged = keep_newest(stored.unionByName(newest), ["object", "id"], ["source_file", "line_no"])
+    def _merge(self) -> None:
+        """Merge the lines of all batches that the table doesn't hold yet."""
+        gens = self.arrived.after(self.table.index.latest())
+        if not gens:
+            return
+        # Each line is parsed once, into a table that the steps below read in part.
+        parsed = with_payload(self.arrived.read(gens), "object", "payload")
+        kind = F.when(F.col("id").isNull(), F.when(non_blank("payload"), "malformed").otherwise("blank"))
+        lines = written(parsed.select("object", "id", "payload", "source_file", "line_no", kind.alias("skipped")), "arrived-objects")
         skipped = (
-            parsed.filter(F.col("id").isNull())
+            lines.filter(F.col("skipped").isNotNull())
             .groupBy("object")
             .agg(
-                F.count_if(~non_blank("payload")).alias("blank_lines"),
-                F.count_if(non_blank("payload")).alias("malformed_lines"),
+                F.count_if(F.col("skipped") == "blank").alias("blank_lines"),
+                F.count_if(F.col("skipped") == "malformed").alias("malformed_lines"),
             )
-            .withColumn("batch_id", F.lit(batch_id))
+            .withColumn("batch_id", F.lit(gens[-1]))
         )
-        self.skipped.write(skipped, batch_id)
-        self.table.write(merged, batch_id, touched)
+        self.skipped.write(skipped, gens[-1])
+        new = lines.filter(F.col("id").isNotNull()).drop("skipped")
+        touched = self.table.touched(new)
+        both = self.table.placed(self.table.read(touched).unionByName(new))
+        self.table.write(keep_newest(both, ["bucket", "object", "id"], ["source_file", "line_no"]), gens[-1], touched)
+        self.arrived.delete(gens)
 
     def run(self, max_files: int | None = None) -> None:
         stream = pull_file_stream(self.spark, self.raw_dir, max_files=max_files)
         run_until_caught_up(stream, f"{self.state}/checkpoint", self.process)
+        self._merge()
 
     def result(self) -> DataFrame:
         return self.table.read().select("object", "id", "payload", "source_file")
 
     def skipped_lines(self) -> DataFrame:
-        """Blank and malformed lines per object over all batches."""
+        """Blank and malformed lines per object over all runs."""
         found = self.skipped.complete()
         if not found:
             return self.spark.createDataFrame([], "object string, blank_lines bigint, malformed_lines bigint")

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.folders import list_paths
+from ledgerline.sources.folders import delete_folder, list_paths
 from ledgerline.sources.pull_files import number_lines, with_source_file
 
 
@@ -93,3 +93,36 @@ class Generations:
 
     def write(self, df: DataFrame, gen: int) -> None:
         df.write.mode("overwrite").parquet(self.path(gen))
+
+
+class ArrivedLines:
+    """Lines that batches took in, kept until a table holds them.
+
+    A batch only writes its lines down. The table takes in those of all batches
+    at once when the stream has caught up, so its buckets are written once in a
+    run, however many batches there were.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.kept = Generations(spark, root)
+        self._made: set[int] = set()
+
+    def keep(self, batch: DataFrame, gen: int) -> None:
+        self.kept.write(batch.withColumn("mid", F.monotonically_increasing_id()), gen)
+        self._made.add(gen)
+
+    def after(self, gen: int | None) -> list[int]:
+        """Generations of lines that came after ``gen``."""
+        return [g for g in self.kept.complete() if gen is None or g > gen]
+
+    def read(self, gens: list[int]) -> DataFrame:
+        """The lines of these generations: object, payload, source_file, line_no."""
+        schema = "payload string, file_path string, file_name string, block_start bigint, mid bigint"
+        lines = self.kept.spark.read.schema(schema).parquet(*map(self.kept.path, gens))
+        return with_source_file(number_lines(lines)).select("object", "payload", "source_file", "line_no")
+
+    def delete(self, gens: list[int]) -> None:
+        """Delete those of the generations that this object wrote."""
+        for gen in self._made & set(gens):
+            delete_folder(self.kept.spark, self.kept.path(gen))
+            self._made.discard(gen)

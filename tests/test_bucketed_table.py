@@ -54,3 +54,16 @@ def test_a_new_file_rewrites_only_the_buckets_of_its_objects(spark, tmp_path):
     names = {r.id: json.loads(r.payload)["name"] for r in job.result().collect()}
     assert names == {f"cus_{i}": "newer" if i == 7 else "given" for i in range(50)}
     assert job.skipped_lines().first().asDict() == {"object": "customers", "blank_lines": 3, "malformed_lines": 3}
+
+
+def test_a_run_of_many_batches_merges_its_objects_once(spark, tmp_path):
+    folder = tmp_path / "raw/customers"
+    folder.mkdir(parents=True)
+    for day in range(1, 5):  # made-up records
+        lines = [json.dumps({"id": f"cus_{i}", "name": f"day {day}"}) for i in (0, day)]
+        (folder / f"202401{day:02d}T000000Z_inc_s000.jsonl").write_text("\n".join(lines) + "\n")
+    job = CurrentObjects(spark, str(tmp_path / "raw"), str(tmp_path / "state"), buckets=4)
+    job.run(max_files=1)
+    assert len(job.table.index.complete()) == 1
+    assert {r.id: json.loads(r.payload)["name"] for r in job.result().collect()} == {"cus_0": "day 4", **{f"cus_{d}": f"day {d}" for d in range(1, 5)}}
+    assert job.arrived.after(None) == []
