@@ -6,7 +6,9 @@ import json
 from pathlib import Path
 
 from ledgerline.streaming.buckets import BucketedTable
+from ledgerline.sources.raw import RAW_OBJECTS
 from ledgerline.streaming.current_objects import CurrentObjects
+from ledgerline.streaming.history_stream import HistoryStream
 
 
 def _files(table: BucketedTable) -> dict[int, list[str]]:
@@ -67,3 +69,31 @@ def test_a_run_of_many_batches_merges_its_objects_once(spark, tmp_path):
     assert len(job.table.index.complete()) == 1
     assert {r.id: json.loads(r.payload)["name"] for r in job.result().collect()} == {"cus_0": "day 4", **{f"cus_{d}": f"day {d}" for d in range(1, 5)}}
     assert job.arrived.after(None) == []
+
+
+def _event(day: int, seats: int) -> str:
+    """A made-up change of one subscription."""
+    subscription = {"id": "sub_1", "customer": "cus_1", "status": "active", "items": {"data": [{"quantity": seats}]}}
+    return json.dumps({"id": f"evt_{day}", "type": "customer.subscription.updated", "created": 86_400 * day, "data": {"object": subscription}})
+
+
+def test_history_takes_in_all_batches_at_once_also_those_of_a_stopped_run(spark, tmp_path):
+    folder = tmp_path / "raw/events"
+    folder.mkdir(parents=True)
+    raw = {o: spark.createDataFrame([], "payload string, source_file string, line_no int") for o in RAW_OBJECTS}
+
+    class Stopped(HistoryStream):
+        def _apply(self) -> None:
+            raise InterruptedError
+
+    for kind, days in ((Stopped, (1, 3)), (HistoryStream, (2, 4))):
+        for day in days:
+            (folder / f"202401{day:02d}T000000Z_inc_s000.jsonl").write_text(_event(day, day) + "\n")
+        job = kind(spark, str(tmp_path / "raw"), raw, str(tmp_path / "state"), buckets=4)
+        try:
+            job.run(max_files=1)
+        except InterruptedError:
+            assert job.result().count() == 0
+    assert len(job.history.index.complete()) == 2  # the one without events, and this
+    found = job.result().orderBy("valid_from").select("event_id", "quantity", "is_current").collect()
+    assert [tuple(r) for r in found] == [(f"evt_{d}", d, d == 4) for d in range(1, 5)]
