@@ -55,7 +55,9 @@ def with_cursor(found: DataFrame, cursors: DataFrame) -> DataFrame:
     files = found.groupBy("object", "source_file").agg(newest.alias("_newest"))
     earlier = Window.partitionBy("object").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     before = files.withColumn("_earlier", F.max("_newest").over(earlier)).join(cursors, "object")
-    return found.join(before.select("object", "source_file", F.greatest("cursor", "_earlier").alias("cursor")), ["object", "source_file"])
+    # One row for each file of the batch, so the records themselves stay where they are.
+    known = before.select("object", "source_file", F.greatest("cursor", "_earlier").alias("cursor"))
+    return found.join(F.broadcast(known), ["object", "source_file"])
 
 
 class Pull:
@@ -104,8 +106,9 @@ class Pull:
         found = records(read_files(self.spark, paths), self._rules)
         if not self.validate:
             found = found.filter("created IS NOT NULL")
-        new = with_cursor(found, cursors).filter("created IS NULL OR created > cursor").persist(StorageLevel.MEMORY_AND_DISK)
+        found.persist(StorageLevel.MEMORY_AND_DISK)  # parsed and checked once: the cursors and all that is written read it
         try:
+            new = with_cursor(found, cursors).filter("created IS NULL OR created > cursor")
             good = F.size("rules") == 0
             bad = new.filter(~good)
             if self.strict and (first := bad.drop("payload").first()):
@@ -119,7 +122,7 @@ class Pull:
             self.spark.createDataFrame([(p,) for p in paths], "path string").write.mode("overwrite").parquet(f"{self.state}/files/batch_id={batch_id}")
             self.cursors.write(after.coalesce(1), batch_id)
         finally:
-            new.unpersist()
+            found.unpersist()
 
     def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
         rows.write.mode("overwrite").partitionBy("object").parquet(f"{self.out_dir}/{table}/batch_id={batch_id}")

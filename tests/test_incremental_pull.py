@@ -7,7 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from ledgerline.streaming.incremental_pull import Pull
+from pyspark.sql import functions as F
+
+from ledgerline.sources.pull_files import read_files
+from ledgerline.streaming.incremental_pull import Pull, records, with_cursor
 
 
 def _customer(created, **more) -> str:
@@ -89,3 +92,19 @@ def test_a_strict_pull_changes_nothing_when_a_record_is_bad(spark, tmp_path):
     mended.write_text(_customer(5) + "\n")
     job.run()
     assert _found(job) == {"customers": (1, 0, 5)}
+
+
+def test_records_stay_in_place_while_lines_are_numbered_and_cursors_found(spark, tmp_path):
+    _write(tmp_path, list(FILES))
+    cursors = spark.createDataFrame([("customers", 0), ("events", 0)], "object string, cursor bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        lines = read_files(spark, [str(tmp_path / name) for name in FILES])
+        found = with_cursor(records(lines, F.array().cast("array<string>")), cursors)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "payload" in line]
+    top = plan[: plan.index("Scan text")]
+    assert "BroadcastHashJoin" in top and "SortMergeJoin" not in top and not moved
