@@ -99,7 +99,7 @@ def build_warehouse(w: Warehouse, out_dir: str, checks: bool = True) -> DataFram
     cached = keep_staging(w)
     for name in STAGING:
         getattr(w, name).createOrReplaceTempView(name)
-        counts.append((name, spark.table(name).count()))
+        counts.append((name, w.rows_of(name).count()))
     for layer, name in LAYERS:
         path = f"{out}/{layer}/{name}"
         getattr(w, name).write.mode("overwrite").parquet(path)
