@@ -38,15 +38,16 @@ MAX_FILES = 2_000
 
 
 def records(lines: DataFrame, rules: Column) -> DataFrame:
-    """``lines`` of the pulled kinds with ``created``, null unless an integer, and the ``rules`` they break.
+    """``lines`` with ``created``, null unless an integer, the ``rules`` they break, and whether they are of the ``pulled`` kinds.
 
     ``rules`` is an expression over the columns ``object``, ``payload`` and ``v``, the parsed payload.
+    Keep the result before filtering it: a filter on what was parsed would parse each line again.
     """
     v = F.col("v")
     parsed = lines.filter(non_blank("payload")).withColumn("v", parse_payload("payload"))
     pulled = (F.col("object") != "events") | ~is_json_object("payload", v) | F.coalesce(jstr(v, "$.type").isin(*PULLED_EVENT_TYPES), F.lit(False))
     created = F.when(is_integer(v, "$.created"), jlong(v, "$.created"))
-    return parsed.filter(pulled).select(*lines.columns, created.alias("created"), rules.alias("rules"))
+    return parsed.select(*lines.columns, created.alias("created"), rules.alias("rules"), pulled.alias("pulled"))
 
 
 def with_cursor(found: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -103,11 +104,10 @@ class Pull:
         if not paths:
             return
         cursors = self.saved_cursors(before=batch_id)
-        found = records(read_files(self.spark, paths), self._rules)
-        if not self.validate:
-            found = found.filter("created IS NOT NULL")
-        found.persist(StorageLevel.MEMORY_AND_DISK)  # parsed and checked once: the cursors and all that is written read it
+        parsed = records(read_files(self.spark, paths), self._rules)
+        parsed.persist(StorageLevel.MEMORY_AND_DISK)  # parsed and checked once: the cursors and all that is written read it
         try:
+            found = parsed.filter("pulled" if self.validate else "pulled AND created IS NOT NULL").drop("pulled")
             new = with_cursor(found, cursors).filter("created IS NULL OR created > cursor")
             good = F.size("rules") == 0
             bad = new.filter(~good)
@@ -122,7 +122,7 @@ class Pull:
             self.spark.createDataFrame([(p,) for p in paths], "path string").write.mode("overwrite").parquet(f"{self.state}/files/batch_id={batch_id}")
             self.cursors.write(after.coalesce(1), batch_id)
         finally:
-            found.unpersist()
+            parsed.unpersist()
 
     def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
         rows.write.mode("overwrite").partitionBy("object").parquet(f"{self.out_dir}/{table}/batch_id={batch_id}")

@@ -108,3 +108,10 @@ def test_records_stay_in_place_while_lines_are_numbered_and_cursors_found(spark,
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "payload" in line]
     top = plan[: plan.index("Scan text")]
     assert "BroadcastHashJoin" in top and "SortMergeJoin" not in top and not moved
+
+
+def test_lines_are_parsed_once_although_records_are_chosen_by_what_they_hold(spark, tmp_path):
+    _write(tmp_path, ["events/20240103T000000Z_inc_s000.jsonl"])
+    found = records(read_files(spark, [str(p) for p in tmp_path.glob("*/*.jsonl")]), F.array().cast("array<string>"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
