@@ -67,7 +67,8 @@ def _changed_customers(raw: dict[str, DataFrame], applied: DataFrame, new: DataF
         paths = {"id": "$.id", "subscription_id": f"{at}.id", "customer_id": f"{at}.customer"}
         return parsed.select("source_file", *[jstr(F.col("v"), path).alias(name) for name, path in paths.items()])
 
-    lines = named("subscriptions", "$").unionByName(named("events", "$.data.object"))
+    # Written, as three steps read it: each would parse every line again.
+    lines = written(named("subscriptions", "$").unionByName(named("events", "$.data.object")), "named-records")
     records = lines.join(F.broadcast(new), "source_file", "left_semi").select("id").distinct()
     subscriptions = lines.join(records, "id", "left_semi").select("subscription_id").distinct()
     by_record = lines.join(subscriptions, "subscription_id", "left_semi").select("customer_id")
@@ -88,8 +89,12 @@ def _new_months(hist: DataFrame, stored: DataFrame, last: DataFrame, end: DataFr
 
     Their state is taken from that month on. Their first paying month, which is
     stored, goes before it, so both the cohort and whether they paid before are
-    known without the months between.
+    known without the months between. Versions that were over before are left out,
+    and the others begin no earlier than just before that month.
     """
+    opened = F.greatest("valid_from", F.col("last_month").cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND"))
+    live = hist.join(F.broadcast(last), F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("last_month").cast("timestamp_ntz")))
+    hist = live.withColumn("valid_from", F.when(F.col("valid_from").isNotNull(), opened)).drop("last_month")
     first = stored.filter("month = cohort_month").join(F.broadcast(last), F.col("month") < F.col("last_month"))
     customers = stored.select("customer_id").distinct().crossJoin(F.broadcast(last)).crossJoin(F.broadcast(end))
     spine = customers.select("customer_id", F.explode(F.expr("sequence(last_month, report_end, INTERVAL 1 MONTH)")).alias("month"))

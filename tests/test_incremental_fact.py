@@ -8,7 +8,7 @@ import pytest
 
 from ledgerline import Warehouse
 from ledgerline.plans.facts import FACT_COLUMNS
-from ledgerline.plans.incremental import CustomerMrrTable
+from ledgerline.plans.incremental import CustomerMrrTable, _changed_customers, source_files
 from ledgerline.sources.raw import read_raw_tables
 from tests.conftest import data_dir
 
@@ -50,3 +50,10 @@ def test_a_late_event_writes_only_the_bucket_of_its_customer(spark, tmp_path):
     changed = {b for b, folders in table.table.folders().items() if folders != before.get(b)}
     assert len(changed) == 1
     assert _rows(table.read()) == _rows(Warehouse(spark, raw).customer_mrr_monthly)
+
+
+def test_changed_customers_are_found_in_records_parsed_once(spark):
+    raw = read_raw_tables(spark, data_dir("sf0.001"))
+    earlier, files = source_files(_until(raw, "20240101")), source_files(raw)
+    changed = _changed_customers(raw, earlier, files.join(earlier, "source_file", "left_anti"), Warehouse(spark, raw).subscription_history.limit(0))
+    assert "data.object.customer" not in changed._jdf.queryExecution().optimizedPlan().toString()
