@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import Warehouse
 from ledgerline.plans import history
+from ledgerline.plans.staging import SUBSCRIPTION_COLUMNS
 from ledgerline.sources.raw import RAW_OBJECTS
 
 VERSIONS = (
@@ -36,6 +37,29 @@ def test_months_without_a_version_are_filled_without_a_join_of_months(spark):
     assert "LeftOuter" not in months._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _sorts(df) -> int:
+    return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+
+def test_versions_and_their_months_are_sorted_once(spark):
+    # Made-up records and events: s2 has events, so its record gives no version.
+    fields = ", ".join(f"{c} {'timestamp_ntz' if c.endswith('_at') else 'string'}" for c in SUBSCRIPTION_COLUMNS)
+    at = lambda month: dt.datetime(2024, month, 5)
+    row = lambda schema, **known: tuple(known.get(c.split()[0]) for c in schema.split(", "))
+    records = spark.createDataFrame([row(fields, subscription_id=s, status="active", started_at=at(1)) for s in ("s1", "s2")], fields)
+    schema = f"event_id string, event_type string, event_created_at timestamp_ntz, {fields}"
+    events = spark.createDataFrame([row(schema, event_id=f"e{m}", event_created_at=at(m), subscription_id="s2") for m in (4, 2)], schema)
+    versions = history.subscription_versions(records, events)
+    found = {(r.subscription_id, r.event_id, r.valid_from, r.valid_to) for r in versions.collect()}
+    assert found == {("s1", None, at(1), None), ("s2", "e2", at(2), at(4)), ("s2", "e4", at(4), None)}
+    assert _sorts(versions) == 1
+
+    dated = spark.createDataFrame([_version("a", at(1), None, 100)], VERSIONS)
+    end = spark.createDataFrame([(dt.date(2024, 2, 1),)], "report_end date")
+    months = history.customer_months(dated, history.customer_month_spine(dated, end=end), end=end)
+    assert _sorts(months) == 1
+
+
 def test_ids_that_follow_from_a_row_are_not_kept(spark):
     raw = spark.createDataFrame([], "payload string, source_file string, line_no int, loaded_at timestamp_ntz")
     w = Warehouse(spark, {o: raw for o in RAW_OBJECTS}, persist=True)
