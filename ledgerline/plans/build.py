@@ -11,9 +11,11 @@ and the data-quality checks run on the built tables.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans import integrity, quality
@@ -47,6 +49,25 @@ LAYERS = (
     ("marts", "customer_health"),
 )
 MARTS = tuple(name for layer, name in LAYERS if layer == "marts")
+# Layers of one step don't read each other, so they are written side by side.
+STEPS = (
+    ("dim_plan",),
+    ("subscription_history", "dim_customer", "fct_invoices", "fct_payments"),
+    ("dim_date", "customer_mrr_monthly"),
+    MARTS,
+)
+
+
+def side_by_side(spark: SparkSession, work: Callable[[str], int], names: Sequence[str]) -> dict[str, int]:
+    """``work`` of every name, with its Spark jobs submitted together.
+
+    One after the other, each job ends with a few long tasks while most cores
+    wait; together, the tasks of the next job fill them.
+    """
+    with ThreadPoolExecutor(len(names)) as pool:
+        # Each thread gets its own copy of the caller's job properties.
+        running = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+    return {name: job.result() for name, job in running.items()}
 
 
 def keep_staging(w: Warehouse) -> list[DataFrame]:
@@ -95,19 +116,23 @@ def build_warehouse(w: Warehouse, out_dir: str, checks: bool = True) -> DataFram
     """Build every layer under ``out_dir`` (replacing earlier builds); rows per built table."""
     spark = w.spark
     out = out_dir.rstrip("/")
-    counts: list[tuple[str, int]] = []
-    cached = keep_staging(w)
-    for name in STAGING:
-        getattr(w, name).createOrReplaceTempView(name)
-        counts.append((name, w.rows_of(name).count()))
-    for layer, name in LAYERS:
-        path = f"{out}/{layer}/{name}"
+    layer_of = {name: layer for layer, name in LAYERS}
+
+    def write(name: str) -> int:
+        path = f"{out}/{layer_of[name]}/{name}"
         getattr(w, name).write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
         setattr(w, name, written)
-        counts.append((name, written.count()))
-    for name in MARTS:
-        getattr(w, name).write.mode("overwrite").option("header", True).csv(f"{out}/exports/{name}")
+        if name in MARTS:
+            written.write.mode("overwrite").option("header", True).csv(f"{out}/exports/{name}")
+        return written.count()
+
+    cached = keep_staging(w)
+    for name in STAGING:
+        getattr(w, name).createOrReplaceTempView(name)
+    counts = side_by_side(spark, lambda name: w.rows_of(name).count(), STAGING)
+    for step in STEPS:
+        counts |= side_by_side(spark, write, step)
     if checks:
         results = run_checks(w)
         results.write.mode("overwrite").parquet(f"{out}/checks/results")
@@ -117,5 +142,5 @@ def build_warehouse(w: Warehouse, out_dir: str, checks: bool = True) -> DataFram
     for df in cached:
         df.unpersist()
     order = [n for n in STAGING] + [n for _, n in LAYERS]
-    result = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    result = spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
     return result.orderBy(F.array_position(F.array(*[F.lit(n) for n in order]), F.col("table_name")))
