@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerline import Warehouse
-from ledgerline.plans import history
+from ledgerline.plans import history, quality
 from ledgerline.plans.staging import SUBSCRIPTION_COLUMNS
 from ledgerline.sources.raw import RAW_OBJECTS
 
@@ -69,3 +69,25 @@ def test_ids_that_follow_from_a_row_are_not_kept(spark):
         assert "cohort_month" in kept and not kept & {"customer_month_id", "net_new_mrr_cents", "subscription_version_id"}
     finally:
         w.release()
+
+
+def test_unique_keys_are_checked_without_keeping_the_other_fields(spark):
+    # Made-up subscriptions: s1 ended as it started, which gives two versions the same id; s2 and s3 have no start, so no id.
+    lines = {
+        "subscriptions": [
+            '{"id": "s1", "customer": "c1", "status": "canceled", "start_date": 1700000000, "ended_at": 1700000000}',
+            '{"id": "s2", "customer": "c1", "status": "active"}',
+            '{"id": "s3", "customer": "c1", "status": "active"}',
+        ],
+        "invoices": ['{"id": "i1", "customer": "c1", "amount_due": 5}'] * 2,
+    }
+    schema = "payload string, source_file string, line_no int, loaded_at timestamp_ntz"
+    raw = {o: spark.createDataFrame([(text, "f", n, None) for n, text in enumerate(lines.get(o, []))], schema) for o in RAW_OBJECTS}
+    w = Warehouse(spark, raw, persist=True)
+    try:
+        found = [(r.check_table, r.check_column, r.occurrences) for r in quality.dq_unique(w).collect()]
+        assert found == [("subscription_history", "subscription_version_id", 2)]
+        kept = {c for df in w._kept for c in df.columns}
+        assert "cohort_month" in kept and not kept & {"amount_due_cents", "failure_code", "refund_reason", "email"}
+    finally:
+        w.release()
